@@ -50,3 +50,14 @@ def finite_or_null(x: Column) -> Column:
     """Null out NaN and infinite doubles, so that they count as missing."""
     d = x.cast("double")
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+
+
+def smallest_text(x: Column) -> Column:
+    """Smallest non-null text of a group, as an aggregate.
+
+    ``min`` over strings cannot use the hash aggregate's fixed-width buffer
+    and falls back to sorting every row; the distinct values of a group (a
+    state code per municipality) form a tiny set, so collecting the set and
+    taking its minimum keeps the aggregation hash-based.
+    """
+    return F.array_min(F.collect_set(x))

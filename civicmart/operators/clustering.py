@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from civicmart.functions.bands import cluster_label
 from civicmart.functions.numeric import finite_or_null
+from civicmart.sources.storage import materialize
 
 FEATURES = ["f1", "f2", "f3", "f4", "f5", "f6"]
 KEY = "id_municipio_ibge"
@@ -70,12 +71,12 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def prepare_features(municipalities: DataFrame) -> DataFrame:
     """Six standardized development features per municipality with complete indicators.
 
-    The imputed and the standardized features are checkpointed to the shared
+    The imputed and the standardized features are stored in the shared
     checkpoint folder: every later step (K-Means iterations, silhouette)
     reads one small stored table instead of re-planning the whole warehouse.
     """
-    imputed = impute_median(raw_features(municipalities), FEATURES).checkpoint()
-    return standardize(imputed, FEATURES).select(KEY, *FEATURES).checkpoint()
+    imputed = materialize(impute_median(raw_features(municipalities), FEATURES), "features_imputed")
+    return materialize(standardize(imputed, FEATURES).select(KEY, *FEATURES), "features")
 
 
 def _vectors(features: DataFrame, cols: Sequence[str]) -> DataFrame:

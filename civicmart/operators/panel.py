@@ -39,16 +39,29 @@ def latest_snapshot(df: DataFrame, period: str = "ano") -> DataFrame:
 
 
 def conform_keys(fact: DataFrame, municipalities: DataFrame, calendar: DataFrame,
-                 code_col: str = "id_municipio", year_col: str = "ano") -> DataFrame:
+                 code_col: str = "id_municipio", year_col: str = "ano",
+                 population: DataFrame | None = None) -> DataFrame:
     """Add ``sk_municipio`` and ``sk_ano``, dropping unknown municipalities and years outside the calendar.
 
+    With ``population`` the fact also gets ``populacao``: that year's count,
+    else the dimension's latest snapshot, taken in the same dimension join.
     The calendar is a bounded year spine and is broadcast; the municipality
     dimension grows with the data, so its join strategy is left to the
     optimizer's size estimate.
     """
-    dim = municipalities.select(F.col("id_municipio_ibge").alias(code_col), "sk_municipio")
+    cols = [F.col("id_municipio_ibge").alias(code_col), "sk_municipio"]
+    if population is not None:
+        cols.append(F.col("populacao").alias("_pop_dim"))
+    dim = municipalities.select(*cols)
     cal = F.broadcast(calendar.select(F.col("ano").alias(year_col), "sk_ano"))
-    return fact.join(dim, code_col, "inner").join(cal, year_col, "inner")
+    out = fact.join(dim, code_col, "inner").join(cal, year_col, "inner")
+    if population is None:
+        return out
+    pop = population.select(F.col("id_municipio").alias(code_col), F.col("ano").alias(year_col),
+                            F.col("populacao").alias("_pop_year"))
+    out = out.join(pop, [code_col, year_col], "left")
+    return out.withColumn("populacao", F.coalesce("_pop_year", "_pop_dim").cast("bigint")).drop("_pop_year",
+                                                                                               "_pop_dim")
 
 
 def attach_population(fact: DataFrame, population: DataFrame, municipalities: DataFrame,

@@ -9,14 +9,13 @@ and never concentrates raw lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.bands import classify_dependency, classify_effort, classify_efficiency, fiscal_modifier
-from civicmart.functions.numeric import dec, per_capita, relative_index, round_half, safe_percentage
+from civicmart.functions.numeric import dec, per_capita, relative_index, round_half, safe_percentage, smallest_text
 from civicmart.functions.rules import TRANSFER_TYPES
 from civicmart.operators.panel import (
-    attach_population,
     conform_keys,
     percent_rank_in_period,
     rank_in_scope,
@@ -81,8 +80,7 @@ def ledger_totals(expenses: DataFrame, revenues: DataFrame) -> DataFrame:
 def finance_from_totals(totals: DataFrame, population: DataFrame, municipalities: DataFrame,
                         calendar: DataFrame) -> DataFrame:
     """The finance fact from yearly ledger totals: keys, net revenue, balance, execution rate, per-head values."""
-    f = conform_keys(totals, municipalities, calendar)
-    f = attach_population(f, population, municipalities)
+    f = conform_keys(totals, municipalities, calendar, population=population)
     liquida = F.col("receita_bruta") - F.col("deducoes")
     f = f.withColumn("receita_liquida", liquida).withColumn("saldo_fiscal",
                                                             F.col("receita_liquida") - F.col("despesa_paga"))
@@ -117,7 +115,7 @@ def pivot_transfers(transfers: DataFrame) -> DataFrame:
     ]
     assert list(TRANSFER_COLUMNS) == TRANSFER_TYPES
     return transfers.groupBy(*KEYS).agg(
-        F.min("sigla_uf").alias("sigla_uf"),
+        smallest_text(F.col("sigla_uf")).alias("sigla_uf"),
         *amounts,
         F.sum("valor_total").alias("total_transferencias_federais"),
         F.sum("num_contas").alias("total_contas_agregadas"),
@@ -127,8 +125,7 @@ def pivot_transfers(transfers: DataFrame) -> DataFrame:
 def fct_transferencias_federais(transfers: DataFrame, population: DataFrame, municipalities: DataFrame,
                                 calendar: DataFrame) -> DataFrame:
     """Yearly federal transfers by programme, with shares of the total and per-head values."""
-    f = conform_keys(pivot_transfers(transfers), municipalities, calendar)
-    f = attach_population(f, population, municipalities)
+    f = conform_keys(pivot_transfers(transfers), municipalities, calendar, population=population)
     total, pop = F.col("total_transferencias_federais"), F.col("populacao")
     return f.select(
         "sk_municipio",
@@ -176,19 +173,36 @@ def dependency_base(finance: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
+MEDIAN_COLUMNS = ["median_receita_propria_pc_nacional", "median_transfer_pc_nacional",
+                  "median_dependency_ratio_nacional"]
+
+
+def _benchmark_inputs() -> list[Column]:
+    # Only rows with a revenue per head count towards the benchmarks.
+    has_pc = F.col("receita_total_per_capita").isNotNull()
+    return [F.when(has_pc, F.col("_own_pc")), F.when(has_pc, F.col("transferencias_per_capita")),
+            F.when(has_pc, F.col("_ratio"))]
+
+
 def national_medians(base: DataFrame) -> DataFrame:
     """Per year, exact interpolated medians of own revenue per head, transfers per head and dependency."""
     return (
         base.where(F.col("receita_total_per_capita").isNotNull())
         .groupBy("ano")
-        .agg(
-            F.percentile(F.col("_own_pc"), 0.5).alias("median_receita_propria_pc_nacional"),
-            F.percentile(F.col("transferencias_per_capita"), 0.5).alias("median_transfer_pc_nacional"),
-            F.percentile(F.col("_ratio"), 0.5).alias("median_dependency_ratio_nacional"),
-        )
+        .agg(*[F.percentile(x, 0.5).alias(n) for x, n in zip(_benchmark_inputs(), MEDIAN_COLUMNS)])
     )
 
 
+def with_national_medians(base: DataFrame) -> DataFrame:
+    """``base`` with its year's benchmark medians on every row.
+
+    A window aggregate over the year attaches the medians without a second
+    pass over ``base`` and a join back.
+    """
+    w = Window.partitionBy("ano")
+    return base.withColumns({n: F.percentile(x, 0.5).over(w) for x, n in zip(_benchmark_inputs(), MEDIAN_COLUMNS)})
+
+
 def approx_national_medians(base: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """The yearly benchmarks of ``national_medians`` from mergeable quantile sketches.
 
@@ -208,9 +222,8 @@ def approx_national_medians(base: DataFrame, relative_error: float = 0.001) -> D
     )
 
 
-def dependency_scores(base: DataFrame, medians: DataFrame) -> DataFrame:
-    """Ratios, benchmark indices and bands per base row (before the 100% filter)."""
-    d = base.join(F.broadcast(medians), "ano", "left")
+def dependency_scores(d: DataFrame) -> DataFrame:
+    """Ratios, benchmark indices and bands per base row with its medians (before the 100% filter)."""
     effort = F.when(F.col("median_receita_propria_pc_nacional") > 0,
                     F.col("_own_pc") / F.col("median_receita_propria_pc_nacional"))
     n = F.col("receita_liquida")
@@ -264,8 +277,11 @@ def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipali
     """
     base = _with_context(dependency_base(finance, transfers), municipalities,
                          ["nome_municipio", "sigla_uf", "regiao", "porte_municipio", "idhm_2010", "faixa_idhm"])
-    medians = approx_national_medians(base) if approximate_medians else national_medians(base)
-    ranked = dependency_ranks(dependency_scores(base, medians))
+    if approximate_medians:
+        with_medians = base.join(F.broadcast(approx_national_medians(base)), "ano", "left")
+    else:
+        with_medians = with_national_medians(base)
+    ranked = dependency_ranks(dependency_scores(with_medians))
     return ranked.where(F.col("dependency_ratio") <= 100).select(*MART_DEPENDENCIA_COLUMNS, loaded_at())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.bands import classify_ideb
-from civicmart.functions.numeric import round_decimal
+from civicmart.functions.numeric import round_decimal, smallest_text
 from civicmart.functions.rules import (
     DEDUCTION_PATTERN,
     ELECTED_RESULTS,
@@ -114,7 +114,7 @@ def stg_idhm(raw: DataFrame) -> DataFrame:
         & F.col("ano").isNotNull()
         & F.col("idhm").isNotNull()
     )
-    aggs = [F.min(F.upper("sigla_uf")).alias("sigla_uf")]
+    aggs = [smallest_text(F.upper("sigla_uf")).alias("sigla_uf")]
     aggs += [_exact_mean(r, p, s).alias(staged) for r, staged, (p, s) in IDHM_INDICATORS]
     aggs += [F.count(F.lit(1)).alias("udh_count")]
     return (
@@ -141,54 +141,88 @@ def _ledger_base(raw: DataFrame) -> DataFrame:
     )
 
 
+def _with_lowered(df: DataFrame, col: str) -> tuple[DataFrame, list[str], F.Column]:
+    # The lower-cased text is computed once and shared by every pattern of the rule chain.
+    cols = df.columns
+    return df.select(*cols, F.lower(col).alias("_lc")), cols, F.col("_lc")
+
+
 def stg_despesas(raw: DataFrame) -> DataFrame:
     """Expense ledger lines with code, year and amount, classified by execution stage."""
-    base = _ledger_base(raw)
+    base, cols, lc = _with_lowered(_ledger_base(raw), "estagio")
     return base.select(
-        *base.columns,
-        first_match(F.col("estagio"), EXPENSE_STAGE_RULES, EXPENSE_STAGE_DEFAULT).alias("tipo_estagio"),
+        *cols,
+        first_match(lc, EXPENSE_STAGE_RULES, EXPENSE_STAGE_DEFAULT, lowered=True).alias("tipo_estagio"),
         loaded_at(),
     )
 
 
 def stg_receitas(raw: DataFrame) -> DataFrame:
     """Revenue ledger lines classified by revenue type, with an independent deduction flag."""
-    base = _ledger_base(raw)
+    base, cols, lc = _with_lowered(_ledger_base(raw), "estagio")
     return base.select(
-        *base.columns,
-        first_match(F.col("estagio"), REVENUE_TYPE_RULES, REVENUE_TYPE_DEFAULT).alias("tipo_receita"),
-        F.coalesce(F.col("estagio").ilike(DEDUCTION_PATTERN), F.lit(False)).alias("is_deducao"),
+        *cols,
+        first_match(lc, REVENUE_TYPE_RULES, REVENUE_TYPE_DEFAULT, lowered=True).alias("tipo_receita"),
+        F.coalesce(lc.like(DEDUCTION_PATTERN.lower()), F.lit(False)).alias("is_deducao"),
         loaded_at(),
     )
 
 
+def transfer_accounts(raw_revenues: DataFrame) -> DataFrame:
+    """Each distinct (account text, account code) pair with its federal transfer programme, or null.
+
+    The chart of accounts is far smaller than the ledger, so the pattern
+    rules run once per account instead of once per line.
+    """
+    accounts = raw_revenues.select("conta_bd", "id_conta_bd").distinct()
+    return accounts.select(
+        "conta_bd", "id_conta_bd",
+        transfer_type(F.lower("conta_bd"), F.col("id_conta_bd"), lowered=True).alias("tipo_transferencia"),
+    )
+
+
 def classify_transfers(raw_revenues: DataFrame) -> DataFrame:
-    """Positive gross-realised (or unstaged) revenue lines tagged with their federal transfer programme."""
-    return raw_revenues.where(
+    """Positive gross-realised (or unstaged) revenue lines with their federal transfer programme (null if none).
+
+    The account table is joined on both account columns (nulls match
+    nulls); the optimizer broadcasts it when its measured size allows and
+    shuffles both sides otherwise.
+    """
+    kept = raw_revenues.where(
         F.col("id_municipio").isNotNull()
         & F.col("ano").isNotNull()
         & (F.col("valor") > 0)
         & (F.col("estagio_bd").isNull() | F.col("estagio_bd").ilike(GROSS_REALISED_PATTERN))
-    ).select(
+    ).select("id_municipio", "ano", "sigla_uf", "conta_bd", "id_conta_bd", "valor")
+    acc = transfer_accounts(raw_revenues).select(
+        F.col("conta_bd").alias("_conta"), F.col("id_conta_bd").alias("_codigo"), "tipo_transferencia")
+    cond = kept["conta_bd"].eqNullSafe(acc["_conta"]) & kept["id_conta_bd"].eqNullSafe(acc["_codigo"])
+    return kept.join(acc, cond, "inner").select(
         F.col("id_municipio").cast("string").alias("id_municipio"),
         F.col("ano").cast("int").alias("ano"),
         F.upper("sigla_uf").alias("sigla_uf"),
-        transfer_type(F.col("conta_bd"), F.col("id_conta_bd")).alias("tipo_transferencia"),
+        "tipo_transferencia",
         F.col("valor").cast(MONEY).alias("valor"),
     )
 
 
 def stg_transferencias(raw_revenues: DataFrame) -> DataFrame:
-    """Federal transfers totalled per municipality, year and programme (unclassified lines drop)."""
+    """Federal transfers totalled per municipality, year and programme (unclassified lines drop).
+
+    Unclassified lines are dropped after the aggregation, through the count
+    of typed lines, so the optimizer cannot move the test below the account
+    join and re-run the pattern rules on every ledger line.
+    """
     return (
         classify_transfers(raw_revenues)
-        .where(F.col("tipo_transferencia").isNotNull())
         .groupBy("id_municipio", "ano", "tipo_transferencia")
         .agg(
-            F.min("sigla_uf").alias("sigla_uf"),
+            smallest_text(F.col("sigla_uf")).alias("sigla_uf"),
             F.sum("valor").alias("valor_total"),
             F.count(F.lit(1)).alias("num_contas"),
+            F.count("tipo_transferencia").alias("_typed"),
         )
+        .where(F.col("_typed") > 0)
         .select("id_municipio", "ano", "sigla_uf", "tipo_transferencia", "valor_total", "num_contas", loaded_at())
     )
 

@@ -2,9 +2,10 @@
 
 ``Warehouse`` is given a way to read raw tables (a folder of Parquet tables,
 or a mapping of names to DataFrames) and exposes each model as a cached
-property.  Nothing runs until a caller writes or collects a result; the
-optimizer sees each query as one plan from the raw scans to the answer, so
-filters and column pruning reach the Parquet readers.
+property.  Staging models are lazy plans, so filters and column pruning
+reach the Parquet readers.  Dimensions, facts and marts, which later models
+read many times, are stored once in the shared checkpoint folder when
+first used (``materialize=True``), which keeps every downstream plan short.
 """
 
 from __future__ import annotations
@@ -16,28 +17,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.plans import dimensions, elections, fiscal, staging
 from civicmart.sources.raw import check_columns, scan_raw
+from civicmart.sources.storage import materialize
 
 
 class Warehouse:
     """Lazily built models over a set of raw tables."""
 
-    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], materialize: bool = True):
         self.spark = spark
         self._raw = raw
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> Warehouse:
+    def from_folder(cls, spark: SparkSession, root: str, materialize: bool = True) -> Warehouse:
         """Warehouse over raw Parquet tables stored under ``root``."""
-        return cls(spark, lambda name: scan_raw(spark, root, name))
+        return cls(spark, lambda name: scan_raw(spark, root, name), materialize)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Warehouse:
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], materialize: bool = True) -> Warehouse:
         """Warehouse over raw tables given as DataFrames."""
-        return cls(spark, lambda name: check_columns(frames[name], name))
+        return cls(spark, lambda name: check_columns(frames[name], name), materialize)
 
     def raw(self, name: str) -> DataFrame:
         return self._raw(name)
 
+    def lines(self, name: str) -> DataFrame:
+        """A large raw table whose per-row work (pattern rules, casts) should use every core.
+
+        When the files yield fewer scan tasks than the cluster's parallelism
+        (a few large row groups), the rows are spread round-robin first, which
+        balances the work whatever the key distribution; on a big input the
+        scan already has enough tasks and nothing is added.
+        """
+        df = self.raw(name)
+        target = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+        return df
+
+    def _shared(self, df: DataFrame, name: str = "model") -> DataFrame:
+        """A model that later models read several times, stored once in the shared folder.
+
+        Dimensions, facts and marts feed many downstream joins; computing
+        each once and reading the stored copy keeps every later plan short
+        and stops the optimizer from re-deriving the same subtree in every
+        branch.  With ``materialize=False`` the model stays a lazy plan.
+        """
+        return materialize(df, name) if self.materialize else df
+
     # staging
     @cached_property
     def stg_municipios(self) -> DataFrame:
@@ -53,15 +80,15 @@ class Warehouse:
 
     @cached_property
     def stg_despesas(self) -> DataFrame:
-        return staging.stg_despesas(self.raw("municipio_despesas_funcao"))
+        return staging.stg_despesas(self.lines("municipio_despesas_funcao"))
 
     @cached_property
     def stg_receitas(self) -> DataFrame:
-        return staging.stg_receitas(self.raw("municipio_receitas_orcamentarias"))
+        return staging.stg_receitas(self.lines("municipio_receitas_orcamentarias"))
 
     @cached_property
     def stg_transferencias(self) -> DataFrame:
-        return staging.stg_transferencias(self.raw("municipio_receitas_orcamentarias"))
+        return staging.stg_transferencias(self.lines("municipio_receitas_orcamentarias"))
 
     @cached_property
     def stg_eleicoes(self) -> DataFrame:
@@ -86,41 +113,41 @@ class Warehouse:
 
     @cached_property
     def dim_municipio(self) -> DataFrame:
-        return dimensions.dim_municipio(self.stg_municipios, self.stg_populacao, self.stg_idhm)
+        return self._shared(dimensions.dim_municipio(self.stg_municipios, self.stg_populacao, self.stg_idhm))
 
     @cached_property
     def dim_mandato_prefeito(self) -> DataFrame:
-        return elections.dim_mandato_prefeito(self.stg_eleicoes)
+        return self._shared(elections.dim_mandato_prefeito(self.stg_eleicoes))
 
     # facts
     @cached_property
     def fct_indicadores_sociais(self) -> DataFrame:
-        return dimensions.fct_indicadores_sociais(self.stg_idhm, self.dim_municipio, self.dim_calendario)
+        return self._shared(dimensions.fct_indicadores_sociais(self.stg_idhm, self.dim_municipio, self.dim_calendario))
 
     @cached_property
     def fct_eleicoes(self) -> DataFrame:
-        return elections.fct_eleicoes(self.stg_eleicoes, self.dim_municipio, self.dim_calendario)
+        return self._shared(elections.fct_eleicoes(self.stg_eleicoes, self.dim_municipio, self.dim_calendario))
 
     @cached_property
     def fct_financas_municipais(self) -> DataFrame:
-        return fiscal.fct_financas_municipais(self.stg_despesas, self.stg_receitas, self.stg_populacao,
-                                              self.dim_municipio, self.dim_calendario)
+        return self._shared(fiscal.fct_financas_municipais(self.stg_despesas, self.stg_receitas, self.stg_populacao,
+                                              self.dim_municipio, self.dim_calendario))
 
     @cached_property
     def fct_transferencias_federais(self) -> DataFrame:
-        return fiscal.fct_transferencias_federais(self.stg_transferencias, self.stg_populacao,
-                                                  self.dim_municipio, self.dim_calendario)
+        return self._shared(fiscal.fct_transferencias_federais(self.stg_transferencias, self.stg_populacao,
+                                                  self.dim_municipio, self.dim_calendario))
 
     # fiscal marts
     @cached_property
     def mart_dependencia_fiscal(self) -> DataFrame:
-        return fiscal.mart_dependencia_fiscal(self.fct_financas_municipais, self.fct_transferencias_federais,
-                                              self.dim_municipio)
+        return self._shared(fiscal.mart_dependencia_fiscal(self.fct_financas_municipais, self.fct_transferencias_federais,
+                                              self.dim_municipio))
 
     @cached_property
     def mart_eficiencia_municipal(self) -> DataFrame:
-        return fiscal.mart_eficiencia_municipal(self.fct_financas_municipais, self.fct_indicadores_sociais,
-                                                self.dim_municipio)
+        return self._shared(fiscal.mart_eficiencia_municipal(self.fct_financas_municipais, self.fct_indicadores_sociais,
+                                                self.dim_municipio))
 
     def dependency_base(self) -> DataFrame:
         """Finance rows with positive net revenue, their transfer totals and unrounded ratios."""

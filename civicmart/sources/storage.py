@@ -58,3 +58,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and return the stored copy.
+
+    This cuts the lineage of a model that later plans read many times: the
+    stored copy is computed by one job (a reliable RDD checkpoint would run
+    the plan twice unless cached) and survives the loss of executors.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = workspace(spark, "materialized", spark.sparkContext.applicationId, f"{name}-{uuid.uuid4().hex}")
+    write_table(df, path, compression="snappy")
+    return spark.read.parquet(path)
