@@ -21,6 +21,7 @@ from civicmart.operators.panel import (
     rank_in_scope,
     year_over_year,
 )
+from civicmart.operators.ranking import bucketed_rank
 from civicmart.plans.dimensions import BASELINE_CENSUS
 from civicmart.plans.staging import loaded_at
 
@@ -240,14 +241,29 @@ def dependency_scores(d: DataFrame) -> DataFrame:
     )
 
 
-def dependency_ranks(scored: DataFrame) -> DataFrame:
+def national_rank(df: DataFrame, value: Column, name: str, descending: bool = False, percent_name: str | None = None,
+                  method: str = "window") -> DataFrame:
+    """Yearly rank with gaps over all municipalities (nulls last), optionally with the percent rank.
+
+    ``method="window"`` sorts each year in one task; ``method="bucketed"``
+    splits each year into value ranges first (``operators.ranking``), for
+    panels too large for one task.  Both give the same numbers.
+    """
+    if method == "bucketed":
+        return bucketed_rank(df, value, ["ano"], name, descending=descending, percent_name=percent_name)
+    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
+    out = df.withColumn(name, rank_in_scope(order, []))
+    if percent_name:
+        out = out.withColumn(percent_name, percent_rank_in_period(order))
+    return out
+
+
+def dependency_ranks(scored: DataFrame, method: str = "window") -> DataFrame:
     """Previous ratio and change per municipality; national, state and effort ranks per year."""
     r = year_over_year(scored, "dependency_ratio", "dependency_ratio_ano_anterior", "delta_dependency_ratio")
-    return (
-        r.withColumn("ranking_dependency_nacional", rank_in_scope(F.col("_ratio").asc(), []))
-        .withColumn("ranking_dependency_uf", rank_in_scope(F.col("_ratio").asc(), ["sigla_uf"]))
-        .withColumn("ranking_esforco_nacional", rank_in_scope(F.col("_effort").desc_nulls_last(), []))
-    )
+    r = national_rank(r, F.col("_ratio"), "ranking_dependency_nacional", method=method)
+    r = r.withColumn("ranking_dependency_uf", rank_in_scope(F.col("_ratio").asc(), ["sigla_uf"]))
+    return national_rank(r, F.col("_effort"), "ranking_esforco_nacional", descending=True, method=method)
 
 
 MART_DEPENDENCIA_COLUMNS = [
@@ -269,7 +285,7 @@ def _with_context(df: DataFrame, municipalities: DataFrame, cols) -> DataFrame:
 
 
 def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipalities: DataFrame,
-                            approximate_medians: bool = False) -> DataFrame:
+                            approximate_medians: bool = False, rank_method: str = "window") -> DataFrame:
     """Fiscal dependency mart: transfer dependency, revenue effort, benchmarks, bands, change and ranks.
 
     Rows above 100% dependency take part in the medians, lags and ranks and
@@ -281,7 +297,7 @@ def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipali
         with_medians = base.join(F.broadcast(approx_national_medians(base)), "ano", "left")
     else:
         with_medians = with_national_medians(base)
-    ranked = dependency_ranks(dependency_scores(with_medians))
+    ranked = dependency_ranks(dependency_scores(with_medians), rank_method)
     return ranked.where(F.col("dependency_ratio") <= 100).select(*MART_DEPENDENCIA_COLUMNS, loaded_at())
 
 
@@ -309,36 +325,37 @@ def efficiency_base(finance: DataFrame, social: DataFrame, municipalities: DataF
     return b.join(soc, "id_municipio", "inner")
 
 
-def efficiency_scores(base: DataFrame) -> DataFrame:
+def efficiency_scores(base: DataFrame, method: str = "window") -> DataFrame:
     """Outcome and spending percentiles, fiscal modifier, unclamped score ``_score``, index and category."""
     outcome = social_outcome(F.col("idhm"), F.col("ivs"), F.col("indice_gini"))
     s = base.withColumn("_outcome", outcome)
-    s = (
-        s.withColumn("social_outcome_score", (F.col("_outcome") * 100).cast("decimal(10,2)"))
-        .withColumn("outcome_percentile",
-                    round_half(percent_rank_in_period(F.col("_outcome").asc()) * F.lit(100.0), 2))
-        .withColumn("spend_score",
-                    round_half(percent_rank_in_period(F.col("despesa_total_per_capita").asc()) * F.lit(100.0), 2))
-        .withColumn("fiscal_modifier", fiscal_modifier(F.col("saldo_fiscal_per_capita")))
-    )
+    s = national_rank(s, F.col("_outcome"), "_r_out", percent_name="_p_out", method=method)
+    s = national_rank(s, F.col("despesa_total_per_capita"), "_r_spend", percent_name="_p_spend", method=method)
+    s = s.withColumns({
+        "social_outcome_score": (F.col("_outcome") * 100).cast("decimal(10,2)"),
+        "outcome_percentile": round_half(F.col("_p_out") * F.lit(100.0), 2),
+        "spend_score": round_half(F.col("_p_spend") * F.lit(100.0), 2),
+        "fiscal_modifier": fiscal_modifier(F.col("saldo_fiscal_per_capita")),
+    }).drop("_r_out", "_p_out", "_r_spend", "_p_spend")
     s = s.withColumn(
         "efficiency_index_raw", round_half(F.col("outcome_percentile") - F.col("spend_score") + F.lit(50.0), 2)
     ).withColumn("_score", F.col("efficiency_index_raw") + F.col("fiscal_modifier"))
-    return s.withColumn(
-        "efficiency_index", round_half(F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(100.0)), 2)
-    ).withColumn("categoria_eficiencia", classify_efficiency(F.col("_score")))
+    return s.withColumns({
+        "efficiency_index": round_half(F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(100.0)), 2),
+        "categoria_eficiencia": classify_efficiency(F.col("_score")),
+    })
 
 
-def efficiency_ranks(scored: DataFrame) -> DataFrame:
+def efficiency_ranks(scored: DataFrame, method: str = "window") -> DataFrame:
     """Four rank scopes, yearly percentile and change of the unclamped score."""
     order = F.col("_score").desc()
-    r = (
-        scored.withColumn("ranking_eficiencia_nacional", rank_in_scope(order, []))
-        .withColumn("ranking_eficiencia_uf", rank_in_scope(order, ["sigla_uf"]))
-        .withColumn("ranking_eficiencia_regiao", rank_in_scope(order, ["regiao"]))
-        .withColumn("ranking_eficiencia_porte", rank_in_scope(order, ["porte_municipio"]))
-        .withColumn("percentile_eficiencia", percent_rank_in_period(F.col("_score").asc()))
-    )
+    r = national_rank(scored, F.col("_score"), "ranking_eficiencia_nacional", descending=True, method=method)
+    r = r.withColumns({
+        "ranking_eficiencia_uf": rank_in_scope(order, ["sigla_uf"]),
+        "ranking_eficiencia_regiao": rank_in_scope(order, ["regiao"]),
+        "ranking_eficiencia_porte": rank_in_scope(order, ["porte_municipio"]),
+    })
+    r = national_rank(r, F.col("_score"), "_r_asc", percent_name="percentile_eficiencia", method=method).drop("_r_asc")
     return year_over_year(r, "_score", "efficiency_index_ano_anterior", "delta_efficiency_index")
 
 
@@ -352,7 +369,9 @@ MART_EFICIENCIA_COLUMNS = [
 ]
 
 
-def mart_eficiencia_municipal(finance: DataFrame, social: DataFrame, municipalities: DataFrame) -> DataFrame:
+def mart_eficiencia_municipal(finance: DataFrame, social: DataFrame, municipalities: DataFrame,
+                              rank_method: str = "window") -> DataFrame:
     """Spending efficiency mart: social outcome against spending per head, with ranks and yearly change."""
-    scored = efficiency_ranks(efficiency_scores(efficiency_base(finance, social, municipalities)))
+    base = efficiency_base(finance, social, municipalities)
+    scored = efficiency_ranks(efficiency_scores(base, rank_method), rank_method)
     return scored.select(*MART_EFICIENCIA_COLUMNS, loaded_at())
