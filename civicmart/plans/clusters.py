@@ -113,6 +113,12 @@ def get_cluster_distribution_by_state(assignments: DataFrame, w: Warehouse) -> D
         F.count(F.lit(1)).alias("num_municipios"))
 
 
+def get_cluster_distribution_by_region(assignments: DataFrame, w: Warehouse) -> DataFrame:
+    """Clustered municipalities per region and cluster."""
+    return _members(assignments, w).groupBy("regiao", "cluster_id", "cluster_label").agg(
+        F.count(F.lit(1)).alias("num_municipios"))
+
+
 def cluster_region_crosstab(assignments: DataFrame, w: Warehouse) -> DataFrame:
     """Members per region and cluster label, zero-filled, with each region's split in percent (1 decimal)."""
     counts = _members(assignments, w).groupBy("regiao", "cluster_label").agg(
