@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicmart.llm.session import sent_if_small
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>",
@@ -174,6 +176,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     low = site_importance(pages).where(F.col("importance") < IMPORTANT)
     cut = low.groupBy(F.col("host").alias("_host")).agg(F.collect_set("node").alias("_cut"))
     fields = [*pages.schema, T.StructField("text", T.StringType())]
-    joined = pages.join(cut, host_of(F.col("url")) == F.col("_host"), "left").drop("_host")
+    joined = pages.join(sent_if_small(cut, 5_000), host_of(F.col("url")) == F.col("_host"), "left").drop("_host")
     texts = joined.mapInArrow(_main_text([x.name for x in fields]), T.StructType(fields))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.session import checkpointed
+from civicmart.llm.session import checkpointed, sent_if_small
 
 BUCKETS = 1 << 14
 #: Neighbouring trigrams overlap, so each counts for a third.
@@ -71,7 +71,7 @@ def train_letter_model(labelled: DataFrame, most: int = 1000) -> LetterModel:
     Rows without either are left out. The sums that come to the driver have one row for each language and bucket.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("_rows"))
+    sizes = sent_if_small(rows.groupBy("lang").agg(F.count("*").alias("_rows")))
     chosen = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.col("_rows")) < most).select("text", "lang")
 
     def count(batches):
@@ -144,6 +144,7 @@ def identify_languages(
     change = F.zip_with(_drawn(F.col("_sums"), corpus), corpus, lambda x, y: F.log(x / y))
     tags = tags.select("_as", change.alias("_change"))
 
+    hosts, tags = sent_if_small(hosts), sent_if_small(tags)
     joined = evidence.join(hosts, F.col("_host") == F.col("_of"), "left").join(tags, F.col("_tag") == F.col("_as"), "left")
     change = F.coalesce("_change", F.array(*[F.lit(0.0)] * n))
     scores = [F.col("_letters")[i] + F.log(F.col("_prior")[i]) + change[i] for i in range(n)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The white space that separates words: space and the control characters from tab to carriage return.
 WHITE = " \t\n\x0b\x0c\r"
@@ -25,3 +26,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, sized by its owner so that one fits a task's memory."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sent_if_small(frame: DataFrame, rows: int = 50_000) -> DataFrame:
+    """The rows as a join side that is sent to all tasks, if there are no more than so many; else as they are.
+
+    A join with a large table then leaves that table where it is. ``frame`` is computed once, for the count too.
+    """
+    frame = checkpointed(frame)
+    return F.broadcast(frame) if frame.count() <= rows else frame
