@@ -8,24 +8,27 @@ that store tables write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.plans import analytics, checks, clusters, fiscal, staging
 from civicmart.plans.build import build_warehouse as _build
+from civicmart.plans.build import open_warehouse as _open
 from civicmart.plans.warehouse import Warehouse
 from civicmart.sources.ingest import extract_all
 from civicmart.sources.ingest import table_info as _table_info
 from civicmart.sources.raw import RAW_TABLES
-from civicmart.sources.storage import workspace
+from civicmart.sources.storage import source_name, workspace
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_folder(spark, root)
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    # One folder per application, so concurrent sessions never share a stored table.
-    return workspace(spark, name, spark.sparkContext.applicationId)
+def open_stored(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that ``build_warehouse`` last stored for the raw tables under ``root``, in any session."""
+    return _open(warehouse(spark, root), workspace(spark, "warehouse", source_name(root)))
 
 
 # ------------------------------------------------------------------ staging
@@ -223,10 +226,10 @@ source_freshness = _q(checks.source_freshness)
 def run_quality_suite(spark, root) -> DataFrame:
     """The default suite over the lazily built staged tables and marts (results only; see build_warehouse)."""
     w = warehouse(spark, root)
-    names = ["stg_municipios", "stg_populacao", "stg_idhm", "stg_eleicoes", "dim_calendario", "dim_municipio",
-             "dim_mandato_prefeito", "fct_indicadores_sociais", "fct_eleicoes", "fct_financas_municipais",
-             "fct_transferencias_federais", "mart_dependencia_fiscal", "mart_eficiencia_municipal"]
-    return checks.run_quality_suite({n: getattr(w, n) for n in names}, spark)
+    suite = checks.default_suite()
+    tables = {n: getattr(w, n) for n in {c.table for c in suite} - {"mart_cluster_analysis"}}
+    tables["mart_cluster_analysis"] = clusters.mart_cluster_analysis(clusters.fit_assignments(w), w)
+    return checks.run_quality_suite(tables, spark, suite)
 
 
 # ------------------------------------------------------------------ clustering
@@ -239,7 +242,7 @@ def clustering_features(spark, root) -> DataFrame:
 
 
 def segment_municipalities(spark, root, n_init: int = 10) -> DataFrame:
-    return clusters.segment_municipalities(warehouse(spark, root), _run_folder(spark, "segmentation"),
+    return clusters.segment_municipalities(warehouse(spark, root), workspace(spark, "segmentation", uuid.uuid4().hex),
                                            n_init=n_init)
 
 
@@ -256,7 +259,7 @@ def mart_cluster_analysis(spark, root, n_init: int = 10) -> DataFrame:
 
 
 def ingest_raw_sources(spark, root, force: bool = False) -> DataFrame:
-    return extract_all(spark, root, _run_folder(spark, "raw"), force=force)
+    return extract_all(spark, root, workspace(spark, "raw", source_name(root)), force=force)
 
 
 def table_info(spark, root) -> DataFrame:
@@ -264,4 +267,4 @@ def table_info(spark, root) -> DataFrame:
 
 
 def build_warehouse(spark, root, n_init: int = 10) -> DataFrame:
-    return _build(warehouse(spark, root), _run_folder(spark, "warehouse"), n_init=n_init)
+    return _build(warehouse(spark, root), workspace(spark, "warehouse", source_name(root)), n_init=n_init)

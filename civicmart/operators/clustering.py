@@ -167,7 +167,7 @@ def silhouette(points: DataFrame, label_col: str = "cluster_id", cols: Sequence[
     p = points.select(KEY, F.col(label_col).cast("int").alias("cluster"), *cols)
     n = p.count()
     nblocks = max(1, int(np.ceil(n / block_rows)))
-    blk = (F.abs(F.xxhash64(KEY)) % nblocks).cast("int")
+    blk = F.pmod(F.xxhash64(KEY), F.lit(nblocks)).cast("int")
     p = p.withColumn("_b", blk)
     copies = F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1)))
     # Fresh aliases on each side keep the two copies of ``p`` apart in the co-group.

@@ -1,7 +1,7 @@
 """The warehouse build job: stage, model, cluster and check, storing every table.
 
-Tables are written in dependency order, each as a full replacement stamped
-with ``_loaded_at``; every later model reads the stored tables of earlier
+Tables are written in dependency order, each as a new version stamped with
+``_loaded_at``; every later model reads the stored tables of earlier
 steps, which cuts the lineage (and the planning cost) of the deep marts and
 lets a rerun after a stop rebuild the same tables.
 """
@@ -9,6 +9,7 @@ lets a rerun after a stop rebuild the same tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from civicmart.plans import clusters
 from civicmart.plans.checks import default_suite, run_quality_suite
 from civicmart.plans.staging import loaded_at
 from civicmart.plans.warehouse import Warehouse
-from civicmart.sources.storage import write_table
+from civicmart.sources.versioned import VersionedTable
 
 STAGING = ["stg_municipios", "stg_populacao", "stg_idhm", "stg_eleicoes", "stg_despesas", "stg_receitas",
            "stg_transferencias", "stg_ideb", "stg_nascimentos"]
 DIMENSIONS = ["dim_calendario", "dim_municipio", "dim_mandato_prefeito"]
 FACTS = ["fct_indicadores_sociais", "fct_eleicoes", "fct_financas_municipais", "fct_transferencias_federais"]
 MARTS = ["mart_dependencia_fiscal", "mart_eficiencia_municipal"]
+TABLES = STAGING + DIMENSIONS + FACTS + MARTS
 
 # Sort order inside each file, so that year and code filters skip row groups by their statistics.
 SORT_KEYS = {
@@ -43,33 +45,45 @@ def _stamped(df: DataFrame) -> DataFrame:
     return df if "_loaded_at" in df.columns else df.select("*", loaded_at())
 
 
-def store(w: Warehouse, name: str, df: DataFrame, root: str) -> DataFrame:
-    """Write one model as a full replacement and make the warehouse read the stored copy from now on."""
-    path = os.path.join(root, name)
-    write_table(_stamped(df), path, sort_within=SORT_KEYS.get(name))
-    stored = w.spark.read.parquet(path)
-    w.__dict__[name] = stored
+def store(w: Warehouse, name: str, df: DataFrame, root: str, build: int) -> DataFrame:
+    """Write one model as this build's version and make the warehouse read the stored copy from now on."""
+    table = VersionedTable(w.spark, os.path.join(root, name))
+    table.write(_stamped(df), build, sort_within=SORT_KEYS.get(name))
+    w.__dict__[name] = stored = table.read(build)
     return stored
 
 
 def build_warehouse(w: Warehouse, root: str, n_init: int = 10, suite=None) -> DataFrame:
     """Build and store every table under ``root``, run the check suite, and report stored row counts.
 
-    Raises ``QualityError`` when an error-severity check fails; warnings are
-    reported in the stored ``quality_results`` table.
+    Each build writes new versions, so tables that an earlier one stored stay readable, also by this build. The
+    report is stored last: ``open_warehouse`` takes the newest build that has one. Raises ``QualityError`` when an
+    error-severity check fails; warnings are in the stored ``quality_results`` table. One build of a root may run
+    at a time.
     """
+    report = VersionedTable(w.spark, os.path.join(root, "build_report"))
+    build = (report.latest_version() or 0) + 1
     stored: dict[str, DataFrame] = {}
-    for name in STAGING + DIMENSIONS + FACTS + MARTS:
-        stored[name] = store(w, name, getattr(w, name), root)
-    assignments = clusters.segment_municipalities(w, root, n_init=n_init)
+    for name in TABLES:
+        stored[name] = store(w, name, getattr(w, name), root, build)
+    exports = os.path.join(root, "segmentation", f"build-{build}")
+    assignments = clusters.segment_municipalities(w, exports, n_init=n_init)
     stored["mart_cluster_analysis"] = store(w, "mart_cluster_analysis",
-                                            clusters.mart_cluster_analysis(assignments, w), root)
-    results = run_quality_suite(stored, w.spark, suite if suite is not None else default_suite())
-    write_table(results, os.path.join(root, "quality_results"))
-    enforce(w.spark.read.parquet(os.path.join(root, "quality_results")))
+                                            clusters.mart_cluster_analysis(assignments, w), root, build)
+    results = VersionedTable(w.spark, os.path.join(root, "quality_results"))
+    results.write(run_quality_suite(stored, w.spark, suite if suite is not None else default_suite()), build)
+    enforce(results.read(build))
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n, df in stored.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    report.write(reduce(DataFrame.unionByName, counts), build)
+    return report.read(build)
+
+
+def open_warehouse(w: Warehouse, root: str) -> Warehouse:
+    """Make ``w`` answer from the newest complete build under ``root`` instead of the raw tables."""
+    build = VersionedTable(w.spark, os.path.join(root, "build_report")).latest_version()
+    if build is None:
+        raise FileNotFoundError(f"no complete build under {root}")
+    for name in TABLES:
+        w.__dict__[name] = VersionedTable(w.spark, os.path.join(root, name)).read(build)
+    return w

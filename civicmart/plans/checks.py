@@ -230,6 +230,15 @@ def default_suite(municipio_min: int = 5500, municipio_max: int = 5600) -> list[
     add(Check("stg_populacao", "range", ("populacao",), {"min": 100, "max": 15000000}, severity="warn"))
     add(Check("stg_idhm", "unique_combination", ("id_municipio", "ano")))
     add(Check("stg_idhm", "range", ("idhm",), {"min": 0, "max": 1}))
+    for ledger in ["stg_despesas", "stg_receitas"]:
+        for column in ["id_municipio", "ano", "valor"]:
+            add(Check(ledger, "not_null", (column,)))
+    add(Check("stg_transferencias", "not_null", ("tipo_transferencia",)))
+    add(Check("stg_transferencias", "unique_combination", ("id_municipio", "ano", "tipo_transferencia")))
+    add(Check("stg_transferencias", "expression", ("valor_total",), {"expression": "valor_total > 0"}))
+    add(Check("stg_ideb", "not_null", ("id_municipio",)))
+    add(Check("stg_ideb", "not_null", ("ano",)))
+    add(Check("stg_ideb", "range", ("ideb",), {"min": 0, "max": 10}))
     add(Check("stg_eleicoes", "range", ("turno",), {"min": 1, "max": 2}))
     add(Check("stg_eleicoes", "range", ("votos",), {"min": 0, "max": 10000000}, severity="warn"))
     add(Check("dim_mandato_prefeito", "unique", ("sk_mandato",)))

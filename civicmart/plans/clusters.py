@@ -198,7 +198,7 @@ def fit_assignments(w: Warehouse, k: int = N_CLUSTERS, seed: int = 42, n_init: i
 
 def export_assignments(assignments: DataFrame, path: str) -> None:
     """Write code, cluster id and label as CSV with a header (full replacement)."""
-    assignments.select(KEY, "cluster_id", "cluster_label").coalesce(1).write.mode("overwrite").option(
+    assignments.select(KEY, "cluster_id", "cluster_label").repartition(1).write.mode("overwrite").option(
         "header", True).csv(path)
 
 

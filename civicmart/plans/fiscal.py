@@ -208,17 +208,23 @@ def approx_national_medians(base: DataFrame, relative_error: float = 0.001) -> D
     """The yearly benchmarks of ``national_medians`` from mergeable quantile sketches.
 
     ``percentile_approx`` keeps a bounded sketch per year, so very large
-    panels never hold a year's values in one buffer; each result is an actual
-    value whose rank lies within ``relative_error * n`` of the median rank.
+    panels never hold a year's values in one buffer.  Each result lies within
+    ``relative_error * n`` of the median rank; with an even count it is the
+    mean of the two values around the middle.
     """
     acc = int(round(1.0 / relative_error))
+
+    def middle(value: F.Column) -> F.Column:
+        around = F.percentile_approx(value, [0.5, 0.5 + 1e-9], acc)
+        return (around[0] + around[1]) / 2
+
     return (
         base.where(F.col("receita_total_per_capita").isNotNull())
         .groupBy("ano")
         .agg(
-            F.percentile_approx(F.col("_own_pc"), 0.5, acc).alias("median_receita_propria_pc_nacional"),
-            F.percentile_approx(F.col("transferencias_per_capita"), 0.5, acc).alias("median_transfer_pc_nacional"),
-            F.percentile_approx(F.col("_ratio"), 0.5, acc).alias("median_dependency_ratio_nacional"),
+            middle(F.col("_own_pc")).alias("median_receita_propria_pc_nacional"),
+            middle(F.col("transferencias_per_capita")).alias("median_transfer_pc_nacional"),
+            middle(F.col("_ratio")).alias("median_dependency_ratio_nacional"),
         )
     )
 
@@ -285,7 +291,7 @@ def _with_context(df: DataFrame, municipalities: DataFrame, cols) -> DataFrame:
 
 
 def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipalities: DataFrame,
-                            approximate_medians: bool = False, rank_method: str = "window") -> DataFrame:
+                            rank_method: str = "window") -> DataFrame:
     """Fiscal dependency mart: transfer dependency, revenue effort, benchmarks, bands, change and ranks.
 
     Rows above 100% dependency take part in the medians, lags and ranks and
@@ -293,11 +299,7 @@ def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipali
     """
     base = _with_context(dependency_base(finance, transfers), municipalities,
                          ["nome_municipio", "sigla_uf", "regiao", "porte_municipio", "idhm_2010", "faixa_idhm"])
-    if approximate_medians:
-        with_medians = base.join(F.broadcast(approx_national_medians(base)), "ano", "left")
-    else:
-        with_medians = with_national_medians(base)
-    ranked = dependency_ranks(dependency_scores(with_medians), rank_method)
+    ranked = dependency_ranks(dependency_scores(with_national_medians(base)), rank_method)
     return ranked.where(F.col("dependency_ratio") <= 100).select(*MART_DEPENDENCIA_COLUMNS, loaded_at())
 
 

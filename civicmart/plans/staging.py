@@ -168,40 +168,19 @@ def stg_receitas(raw: DataFrame) -> DataFrame:
     )
 
 
-def transfer_accounts(raw_revenues: DataFrame) -> DataFrame:
-    """Each distinct (account text, account code) pair with its federal transfer programme, or null.
-
-    The chart of accounts is far smaller than the ledger, so the pattern
-    rules run once per account instead of once per line.
-    """
-    accounts = raw_revenues.select("conta_bd", "id_conta_bd").distinct()
-    return accounts.select(
-        "conta_bd", "id_conta_bd",
-        transfer_type(F.lower("conta_bd"), F.col("id_conta_bd"), lowered=True).alias("tipo_transferencia"),
-    )
-
-
 def classify_transfers(raw_revenues: DataFrame) -> DataFrame:
-    """Positive gross-realised (or unstaged) revenue lines with their federal transfer programme (null if none).
-
-    The account table is joined on both account columns (nulls match
-    nulls); the optimizer broadcasts it when its measured size allows and
-    shuffles both sides otherwise.
-    """
+    """Positive gross-realised (or unstaged) revenue lines with their federal transfer programme (null if none)."""
     kept = raw_revenues.where(
         F.col("id_municipio").isNotNull()
         & F.col("ano").isNotNull()
         & (F.col("valor") > 0)
         & (F.col("estagio_bd").isNull() | F.col("estagio_bd").ilike(GROSS_REALISED_PATTERN))
-    ).select("id_municipio", "ano", "sigla_uf", "conta_bd", "id_conta_bd", "valor")
-    acc = transfer_accounts(raw_revenues).select(
-        F.col("conta_bd").alias("_conta"), F.col("id_conta_bd").alias("_codigo"), "tipo_transferencia")
-    cond = kept["conta_bd"].eqNullSafe(acc["_conta"]) & kept["id_conta_bd"].eqNullSafe(acc["_codigo"])
-    return kept.join(acc, cond, "inner").select(
+    )
+    return kept.select("*", F.lower("conta_bd").alias("_lc")).select(
         F.col("id_municipio").cast("string").alias("id_municipio"),
         F.col("ano").cast("int").alias("ano"),
         F.upper("sigla_uf").alias("sigla_uf"),
-        "tipo_transferencia",
+        transfer_type(F.col("_lc"), F.col("id_conta_bd"), lowered=True).alias("tipo_transferencia"),
         F.col("valor").cast(MONEY).alias("valor"),
     )
 
@@ -210,8 +189,7 @@ def stg_transferencias(raw_revenues: DataFrame) -> DataFrame:
     """Federal transfers totalled per municipality, year and programme (unclassified lines drop).
 
     Unclassified lines are dropped after the aggregation, through the count
-    of typed lines, so the optimizer cannot move the test below the account
-    join and re-run the pattern rules on every ledger line.
+    of typed lines, so that the pattern rules run once for each ledger line.
     """
     return (
         classify_transfers(raw_revenues)

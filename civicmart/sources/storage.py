@@ -8,6 +8,7 @@ refuse to run.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 
@@ -44,6 +45,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def source_state(spark: SparkSession, path: str) -> str:
+    """Where a source is and what it holds now: changes when files are added, removed or rewritten."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    held = [status] if status.isFile() else list(fs.listStatus(hpath))
+    files = sorted(f"{x.getPath()} {x.getLen()} {x.getModificationTime()}" for x in held)
+    return hashlib.sha256("\n".join([str(status.getPath()), *files]).encode()).hexdigest()[:24]
+
+
+def source_name(root: str) -> str:
+    """A folder name for what is made from the tables under ``root``."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None, compression: str = "zstd") -> None:
     """Write ``df`` as a full replacement of the Parquet table at ``path``.

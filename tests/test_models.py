@@ -112,3 +112,11 @@ def test_percentile_window_medians_match_grouped_medians(spark):
     g = fiscal.national_medians(df).first()
     assert w["median_dependency_ratio_nacional"] == g["median_dependency_ratio_nacional"] == 2.5
     assert w["median_transfer_pc_nacional"] is None and not math.isnan(w["median_receita_propria_pc_nacional"])
+
+
+def test_sketched_medians_of_few_values_are_exact(spark):
+    rows = [(2020, 1.0, 10.0, 5.0, 1.0), (2020, 4.0, 20.0, 7.0, 1.0), (2021, 3.0, 9.0, 2.0, 1.0)]
+    base = spark.createDataFrame(
+        rows, "ano int, _own_pc double, transferencias_per_capita double, _ratio double, receita_total_per_capita double")
+    found = {r[0]: tuple(r)[1:] for r in fiscal.approx_national_medians(base).collect()}
+    assert found == {2020: (2.5, 15.0, 6.0), 2021: (3.0, 9.0, 2.0)}
