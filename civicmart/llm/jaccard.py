@@ -5,8 +5,9 @@ similar sets must agree in several whole classes: each shingle that only one of
 All shingles of a class together are one combination, and a document's combinations in a common order (most shingles
 first) begin with a prefix that shares at least one combination with every similar document's.
 
-Prefixes are longer than that by a few. A combination that many documents hold, such as one out of a widely copied
-passage, then tells little: a document with only a few such combinations ignores them and joins on its rare ones
+Prefixes are longer than that by a few, so similar documents share more than a few combinations. A document that
+shares only a few with all others has no partner. A combination that many documents hold, such as one out of a widely
+copied passage, tells little: a document with only a few such combinations ignores them and joins on its rare ones
 alone. Only documents made almost wholly of frequent combinations, which large groups of near copies are, join on
 them. Documents that a combination connects are compared shingle by shingle, in blocks, inside tasks; equal sets are
 compared once.
@@ -29,7 +30,7 @@ from civicmart.llm.shingles import mixed, shingle_sets
 #: The low bits of a combination's number hold its size band; 0 marks a document's own row.
 BAND_BITS = 10
 #: More documents than this make a combination frequent.
-FREQUENT = 64
+FREQUENT = 8
 #: Documents that one task compares with as many others at a time.
 BLOCK = 512
 _INDEX = "combination long, shingle_set long, doc_id long, n_shingles int"
@@ -207,18 +208,17 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     same = sized.where("n_shingles > 0").groupBy("shingle_set", "n_shingles")
     same = checkpointed(same.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
 
-    shared = index.where(band != 0).select("combination", "shingle_set", (F.col("n_shingles") > FREQUENT).alias("often"))
-    ignored = F.array(*map(F.lit, ignored_by_band(percent)))
-    mostly = (
-        shared.where("often")
-        .groupBy("shingle_set", band.cast("int").alias("band"))
-        .count()
-        .where(F.col("count") > F.element_at(ignored, F.col("band") + 1))
-        .select("shingle_set", F.col("band").alias("_band"), F.lit(True).alias("_mostly"))
+    shared = index.where(band != 0).select(
+        "combination", "shingle_set", band.cast("int").alias("band"), (F.col("n_shingles") > FREQUENT).alias("often")
     )
-    often = shared.where("often").withColumn("_band", band.cast("int")).join(mostly, ["shingle_set", "_band"])
-    used = shared.where("!often").select("combination", "shingle_set")
-    used = used.union(often.select("combination", "shingle_set"))
+    enough = F.element_at(F.array(*map(F.lit, ignored_by_band(percent))), F.col("band") + 1)
+    partnered = (
+        shared.groupBy("shingle_set", "band")
+        .agg(F.count("*").alias("_all"), F.count_if("often").alias("_often"))
+        .where(F.col("_all") > enough)
+        .select("shingle_set", "band", (F.col("_often") > enough).alias("_mostly"))
+    )
+    used = shared.join(partnered, ["shingle_set", "band"]).where("_mostly or not often")
     firsts = used.groupBy("combination").agg(F.min("shingle_set").alias("b"))
     candidates = connected(used.join(firsts, "combination").select(F.col("shingle_set").alias("a"), "b"))
 
