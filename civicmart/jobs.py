@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmart.plans import analytics, checks, clusters, fiscal, staging
+from civicmart.plans import analytics, checks, clusters, fiscal, staging, studies
 from civicmart.plans.build import build_warehouse as _build
 from civicmart.plans.build import open_warehouse as _open
 from civicmart.plans.warehouse import Warehouse
@@ -209,6 +209,17 @@ trend_by_mandate = _q(analytics.trend_by_mandate)
 approx_indicator_quantiles = _q(analytics.approx_indicator_quantiles)
 school_quality_by_state = _q(analytics.school_quality_by_state)
 election_competition_summary = _q(analytics.election_competition_summary)
+get_transfer_trend = _q(studies.get_transfer_trend)
+electoral_turnover_by_region = _q(studies.electoral_turnover_by_region)
+school_quality_vs_spending = _q(studies.school_quality_vs_spending)
+mortality_by_cause_trend = _q(studies.mortality_by_cause_trend)
+spending_by_function = _q(studies.spending_by_function)
+incumbent_reelection = _q(studies.incumbent_reelection)
+party_dominance_by_development = _q(studies.party_dominance_by_development)
+candidate_representation = _q(studies.candidate_representation)
+regional_indicator_histograms = _q(studies.regional_indicator_histograms)
+trend_lines_by_size_class = _q(studies.trend_lines_by_size_class)
+mandate_outcomes = _q(studies.mandate_outcomes)
 
 
 # ------------------------------------------------------------------ data quality
