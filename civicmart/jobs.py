@@ -16,6 +16,7 @@ from civicmart.plans import analytics, checks, clusters, fiscal, staging, studie
 from civicmart.plans.build import build_warehouse as _build
 from civicmart.plans.build import open_warehouse as _open
 from civicmart.plans.warehouse import Warehouse
+from civicmart.sources.groups import ingest_group
 from civicmart.sources.ingest import extract_all
 from civicmart.sources.ingest import table_info as _table_info
 from civicmart.sources.raw import RAW_TABLES
@@ -273,6 +274,10 @@ def ingest_raw_sources(spark, root, force: bool = False) -> DataFrame:
     return extract_all(spark, root, workspace(spark, "raw", source_name(root)), force=force)
 
 
+def ingest_source_group(spark, root, group: str = "political-economy", source: str | None = None) -> DataFrame:
+    return ingest_group(spark, root, workspace(spark, "raw", source_name(root)), group, source)
+
+
 def table_info(spark, root) -> DataFrame:
     return _table_info(spark, root, RAW_TABLES)
 
