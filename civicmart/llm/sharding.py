@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.llm.session import shuffle_partitions
+from civicmart.llm.session import checkpointed, shuffle_partitions
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -65,5 +65,6 @@ def deal_to_shards(
 def write_shards(dealt: DataFrame, folder: str) -> None:
     """Write one subfolder for each shard, its files in slot order."""
     parts = shuffle_partitions(dealt.sparkSession)
-    ordered = dealt.repartitionByRange(parts, "shard", "slot").sortWithinPartitions("shard", "slot")
+    # A bucket that is shuffled again, after an executor is lost, comes out in another order: settle the slots first.
+    ordered = checkpointed(dealt).repartitionByRange(parts, "shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
