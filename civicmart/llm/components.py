@@ -20,6 +20,8 @@ def connected(links: DataFrame) -> DataFrame:
     half at least. Nothing but the news of a change comes to the driver.
     """
     forest = links.select("a", "b").mapInArrow(_forest, "a long, b long").where("a != b")
+    # A node of a large group comes out of many tasks with a link each: where these meet, about one is left.
+    forest = forest.repartition("a").sortWithinPartitions("a").mapInArrow(_forest, "a long, b long").where("a != b")
     both = checkpointed(forest.union(forest.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component"))
     while True:
