@@ -64,17 +64,6 @@ def conform_keys(fact: DataFrame, municipalities: DataFrame, calendar: DataFrame
                                                                                                "_pop_dim")
 
 
-def attach_population(fact: DataFrame, population: DataFrame, municipalities: DataFrame,
-                      code_col: str = "id_municipio", year_col: str = "ano") -> DataFrame:
-    """Add ``populacao``: that year's count, else the dimension's latest snapshot."""
-    pop = population.select(F.col("id_municipio").alias(code_col), F.col("ano").alias(year_col),
-                            F.col("populacao").alias("_pop_year"))
-    dim = municipalities.select(F.col("id_municipio_ibge").alias(code_col), F.col("populacao").alias("_pop_dim"))
-    out = fact.join(pop, [code_col, year_col], "left").join(dim, code_col, "left")
-    return out.withColumn("populacao", F.coalesce("_pop_year", "_pop_dim").cast("bigint")).drop("_pop_year",
-                                                                                               "_pop_dim")
-
-
 def year_over_year(df: DataFrame, col: str, prev_name: str, delta_name: str,
                    entity: str = "id_municipio", period: str = "ano") -> DataFrame:
     """Previous row's value of ``col`` per entity (whatever the gap in years) and the difference."""
@@ -91,8 +80,3 @@ def rank_in_scope(order: Column, scope: Sequence[str], period: str = "ano") -> C
 def percent_rank_in_period(order: Column, period: str = "ano") -> Column:
     """(rank - 1) / (rows - 1) per period, 0 for a period with one row."""
     return F.percent_rank().over(Window.partitionBy(period).orderBy(order))
-
-
-def attach_group_stats(df: DataFrame, keys: Sequence[str], stats: Sequence[Column]) -> DataFrame:
-    """Join per-group aggregates back to every row of the group."""
-    return df.join(df.groupBy(*keys).agg(*stats), list(keys), "left")

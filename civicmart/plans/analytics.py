@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.functions.bands import CLUSTER_LABELS, fiscal_quadrant
+from civicmart.functions.bands import fiscal_quadrant
 from civicmart.operators import stats
 from civicmart.operators.panel import ALL, filter_scope
 from civicmart.plans.warehouse import Warehouse
@@ -516,7 +516,3 @@ def election_competition_summary(w: Warehouse) -> DataFrame:
         F.avg("percentual_vencedor").alias("percentual_medio"),
         F.count_if(F.col("is_continuidade_partidaria")).alias("num_continuidade"),
     )
-
-
-def cluster_labels_list() -> list[str]:
-    return [CLUSTER_LABELS[k] for k in sorted(CLUSTER_LABELS)]
