@@ -4,13 +4,13 @@ The pages of a host are merged into a site style tree: one node for each path of
 contents that it has on the host's pages. A node's importance adds up from its content and its presentation. Content
 that varies from page to page counts for it, content that says the same everywhere against it. So do element and
 class names: an article's content stays also on a site of few pages or many copies, while comments, adverts and forms
-go even where they vary. Branches of low importance are cut from each page.
+go even where they vary. From branches of low importance, each page loses what many others show there too; what a page
+alone says stays.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -39,7 +39,7 @@ _NOISE_WORDS = set(
     "sharing social related recommended comment comments reply replies disqus popup modal overlay complementary "
     "contentinfo search pagination pager toolbar".split()
 )
-#: A branch of less importance is cut. Contents count once so many pages show them.
+#: A branch of less importance is cut. Contents count once so many different pages show them.
 IMPORTANT, SHOWN = 0.3, 5
 
 
@@ -102,26 +102,35 @@ def _branches(path: str) -> list[str]:
     return ["/".join(steps[: i + 1]) for i in range(1, len(steps))]
 
 
+def _digest(texts: list[str]) -> bytes:
+    return blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest()
+
+
+def _contents(blocks: list[tuple[str, str]]) -> dict[str, bytes]:
+    """For each node of a page, the digest of its path and of the texts in and below it."""
+    nodes: dict[str, list[str]] = {}
+    for path, text in blocks:
+        for branch in _branches(path):
+            nodes.setdefault(branch, [branch]).append(text)
+    return {node: _digest(texts) for node, texts in nodes.items()}
+
+
+def _text_blocks(html: str | None) -> list[tuple[str, str]]:
+    """The page's blocks, without those whose names say that they are something else than text."""
+    return [(path, text) for path, text in page_blocks(html or "") if presentation(path) >= 0]
+
+
 def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and node, the contents on its pages, counted within an Arrow batch."""
+    """For each host, page text and node, the node's content, once in an Arrow batch."""
     for batch in batches:
-        counted: Counter = Counter()
+        seen: set[tuple[str, bytes, str, int, bytes]] = set()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            nodes: dict[str, list[str]] = {}
-            for path, text in page_blocks(html or ""):
-                for branch in _branches(path):
-                    nodes.setdefault(branch, []).append(text)
-            for node, texts in nodes.items():
-                digest = blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest()
-                counted[host, node, presentation(node), digest] += 1
-        keys = list(zip(*counted)) or [[], [], [], []]
-        yield pa.record_batch(
-            [
-                *(pa.array(x, kind) for x, kind in zip(keys, (pa.string(), pa.string(), pa.int32(), pa.binary()))),
-                pa.array(list(counted.values()), pa.int64()),
-            ],
-            names=["host", "node", "said", "content", "pages"],
-        )
+            blocks = _text_blocks(html)
+            page = _digest([text for _, text in blocks])
+            seen.update((host, page, node, presentation(node), content) for node, content in _contents(blocks).items())
+        columns = list(zip(*seen)) or [[]] * 5
+        kinds = (pa.string(), pa.binary(), pa.string(), pa.int32(), pa.binary())
+        yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["host", "page", "node", "said", "content"])
 
 
 def _main_text(names: list[str]):
@@ -129,8 +138,10 @@ def _main_text(names: list[str]):
         for batch in batches:
             texts = []
             for html, low in zip(batch["html"].to_pylist(), batch["_cut"].to_pylist()):
-                blocks, cut = page_blocks(html or ""), set(low or ())
-                blocks = [(path, text) for path, text in blocks if not cut.intersection(_branches(path))]
+                blocks = _text_blocks(html)
+                if low:
+                    cut, contents = set(low), _contents(blocks)
+                    blocks = [(path, text) for path, text in blocks if contents.get(path) not in cut]
                 # Where nothing is known of the site, names alone decide; an article leaves out what is beside it.
                 least = max([0, *(presentation(path) for path, _ in blocks)])
                 kept = [text for path, text in blocks if presentation(path) >= least]
@@ -147,21 +158,36 @@ def host_of(url: Column) -> Column:
 
 
 def site_importance(pages: DataFrame) -> DataFrame:
-    """The merged style trees: ``host, node, shown`` (pages that have it) and ``importance`` from -1 to 2.
+    """The merged style trees: ``host, node, shown`` (page texts that have it), ``importance`` from 0 to 2, ``shared``.
 
-    Content counts by the entropy of the node's contents over the pages that show it, as a share of the most there
-    could be: 1 if no two are alike, 0 if all are. Presentation adds 1 or takes 2. Counts are summed by content
-    first, so no host meets in one task.
+    Content counts by the entropy of the node's contents over the page texts that show it, as a share of the most there
+    could be: 1 if no two are alike, 0 if all are. An article adds 1. Pages of a host with the same text count once, so
+    copies do not make a site's text look like its frame. ``shared`` has the digests of the contents that many page
+    texts show. Counts are summed by content first, so no host meets in one task.
     """
     sited = pages.select(host_of(F.col("url")).alias("host"), "html").where("host is not null")
-    contents = sited.mapInArrow(_tree_nodes, "host string, node string, said int, content binary, pages long")
-    contents = contents.groupBy("host", "node", "said", "content").agg(F.sum("pages").alias("pages"))
+    contents = sited.mapInArrow(_tree_nodes, "host string, page binary, node string, said int, content binary").distinct()
+    contents = contents.groupBy("host", "node", "said", "content").agg(F.count(F.lit(1)).alias("pages"))
     nodes = contents.groupBy("host", "node", "said").agg(
-        F.sum("pages").alias("shown"), F.sum(F.col("pages") * F.log("pages")).alias("_alike")
+        F.sum("pages").alias("shown"),
+        F.sum(F.col("pages") * F.log("pages")).alias("_alike"),
+        F.collect_list(F.when(F.col("pages") >= SHOWN, F.col("content"))).alias("shared"),
     )
     entropy = F.when(F.col("shown") >= SHOWN, 1 - F.col("_alike") / (F.col("shown") * F.log("shown"))).otherwise(1.0)
-    named = F.when(F.col("said") < 0, -2).otherwise(F.col("said"))
-    return nodes.select("host", "node", "shown", (entropy + named).alias("importance"))
+    return nodes.select("host", "node", "shown", (entropy + F.col("said")).alias("importance"), "shared")
+
+
+def site_frames(pages: DataFrame) -> DataFrame:
+    """For each ``host``, the digests of the contents to cut (``cut``): shared ones of branches without importance.
+
+    A node with an article or another important node below it is not cut.
+    """
+    branches = F.expr("transform(sequence(2, size(split(node, '/'))), i -> substring_index(node, '/', i))")
+    nodes = site_importance(pages).select("host", "node", "importance", "shared", F.explode(branches).alias("branch"))
+    own = F.when(F.col("node") == F.col("branch"), F.col("shared"))
+    highest = nodes.groupBy("host", "branch").agg(F.max("importance").alias("importance"), F.max(own).alias("shared"))
+    low = highest.where((F.col("importance") < IMPORTANT) & (F.size("shared") > 0))
+    return low.groupBy("host").agg(F.flatten(F.collect_list("shared")).alias("cut"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -173,8 +199,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty page, or one with nothing else, has an empty text. Without a host nothing is compared.
     """
     pages = pages.drop("text", "n_chars", "_cut", "_host")
-    low = site_importance(pages).where(F.col("importance") < IMPORTANT)
-    cut = low.groupBy(F.col("host").alias("_host")).agg(F.collect_set("node").alias("_cut"))
+    cut = site_frames(pages).select(F.col("host").alias("_host"), F.col("cut").alias("_cut"))
     fields = [*pages.schema, T.StructField("text", T.StringType())]
     joined = pages.join(sent_if_small(cut, 5_000), host_of(F.col("url")) == F.col("_host"), "left").drop("_host")
     texts = joined.mapInArrow(_main_text([x.name for x in fields]), T.StructType(fields))

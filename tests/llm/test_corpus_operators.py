@@ -195,6 +195,27 @@ def test_page_text(spark):
     assert found[100] == "Title\nOne" and found[101] == "" and found[102].startswith("cut")
 
 
+def test_unique_pages_stay_on_a_host_of_copies(spark):
+    # Made-up sites: most addresses give the same text, whole or beside a part that varies, and a few pages are their own.
+    top = "<div class='top'><p>Welcome to the site</p></div>"
+    pages = []
+    for site, copies, total in [("few", 5, 6), ("many", 75, 100)]:
+        for i in range(total):
+            said = "Gone" if i < copies else f"Story {i}"
+            article = f"<article><h1>Title</h1><p>{said}</p></article>"
+            for kind, body in [("plain", f"<div><p>{said}</p></div>"), ("article", article), ("noted", f"<div><p>{said}</p></div><h6>Asked for {i}</h6>")]:
+                pages.append((said, kind, i, f"https://{kind}.{site}.example/?session={i}", f"<html><body>{top}{body}</body></html>"))
+    found = extract_main_text(spark.createDataFrame(pages, "said string, kind string, i int, url string, html string")).collect()
+    assert len(found) == len(pages)
+    for r in found:
+        if r.kind == "article":
+            assert r.text == f"Title\n{r.said}"
+        elif r.said != "Gone" or r.kind == "plain":
+            assert r.said in r.text.split("\n")
+        if "many" in r.url and r.kind != "article":
+            assert "Welcome" not in r.text
+
+
 def test_language_of_held_out_texts(spark, none):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     dice = random.Random(4)
