@@ -32,26 +32,42 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _NOISE_TAGS = set("nav footer aside form button dialog menu head".split())
-#: Words in a class, id or role that name a part of the page other than its text.
+#: Classes, ids and roles that name a part of the page other than its text, alone or joined (``cookie-banner``).
 _NOISE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer cookie cookies consent notice notices newsletter subscribe signup login share "
     "sharing social related recommended comment comments reply replies disqus popup modal overlay complementary "
     "contentinfo search pagination pager toolbar".split()
 )
+_NOISE_NAMES = set("ad-slot ad-container comment-list comments-area related-posts share-buttons site-footer".split())
 #: A branch of less importance is cut. Contents count once so many different pages show them.
 IMPORTANT, SHOWN = 0.3, 5
 
 
+def _names_noise(names: str) -> bool:
+    """Whether a whole name says noise: ``sidebar`` does, ``has-sidebar`` tells of the layout around it."""
+    return any(
+        name in _NOISE_NAMES or (words := re.findall("[a-z]+", name)) and _NOISE_WORDS.issuperset(words)
+        for name in names.split()
+    )
+
+
 @lru_cache(maxsize=100_000)
 def presentation(path: str) -> int:
-    """What the names on a node's path say: 1 inside an article, -1 inside something else than text, 0 unknown."""
+    """What the names on a node's path say: 1 inside an article, -1 inside something else than text, 0 unknown.
+
+    Names on the page, its body, main part or articles tell of their layout and options, so they do not count.
+    """
     above, _, step = path.rpartition("/")
     said = presentation(above) if above else 0
     tag, _, names = step.partition(".")
-    if said < 0 or tag in _NOISE_TAGS or tag == "header" and not said or _NOISE_WORDS & set(re.split(r"[^a-z]+", names)):
+    if tag == "main":
+        return 1
+    if said < 0 or tag in _NOISE_TAGS or tag == "header" and not said:
         return -1
-    return 1 if tag in ("article", "main") else said
+    if tag in ("html", "body", "article"):
+        return 1 if tag == "article" else said
+    return -1 if _names_noise(names) else said
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -75,7 +91,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             continue
         if match[4] and not match[2]:
             names = " ".join(x for group in _NAMED.findall(match[4]) for x in group if x).lower().replace("/", " ")
-        if tag in _INLINE and not (tag == "span" and _NOISE_WORDS & set(re.split(r"[^a-z]+", names))):
+        if tag in _INLINE and not (tag == "span" and _names_noise(names)):
             if tag == "br":
                 words.append(" ")
             if not any(x[0] == tag for x in stack[1:]):

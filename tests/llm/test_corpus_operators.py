@@ -216,6 +216,21 @@ def test_unique_pages_stay_on_a_host_of_copies(spark):
             assert "Welcome" not in r.text
 
 
+def test_names_of_the_layout_cut_no_text(spark):
+    # Made-up pages with class names as blog software gives them.
+    bodies = [
+        "<body class='single has-sidebar'><div><p>Story</p></div><div class='sidebar'>Beside</div></body>",
+        "<body class='search comments'><p>Story</p><div id='cookie-banner'>Beside</div></body>",
+        "<body><article class='post share-enabled'><p>Story</p><p class='share'>Beside</p></article></body>",
+        "<body><article class='related'><p>Story</p><ol class='comment-list'>Beside</ol></article></body>",
+        "<body><div class='layout no-sidebar'><p>Story</p></div><div role='navigation'>Beside</div></body>",
+        "<body><form><main class='search'><p>Story</p></main>Beside</form></body>",
+    ]
+    pages = [(i, None, f"<html class='no-ads menu'>{body}</html>") for i, body in enumerate(bodies)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(bodies)), "Story")
+
+
 def test_language_of_held_out_texts(spark, none):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     dice = random.Random(4)
