@@ -203,70 +203,225 @@ IDHM_BANDS = ["Muito Alto", "Alto", "Médio", "Baixo", "Muito Baixo"]
 IVS_BANDS = ["Muito Baixa", "Baixa", "Média", "Alta", "Muito Alta"]
 STATUSES = ["Potencial Promocao", "Estavel", "Risco Rebaixamento"]
 
+# Columns that always have a value.
+NEVER_NULL = {
+    "stg_municipios": ["id_municipio_ibge", "nome_municipio", "sigla_uf", "nome_uf", "regiao", "is_capital",
+                       "is_amazonia_legal"],
+    "stg_eleicoes": ["ano", "turno", "id_municipio", "sigla_uf", "sigla_partido", "numero_partido", "votos",
+                     "is_eleito", "is_segundo_turno"],
+    "stg_despesas": ["ano", "id_municipio", "sigla_uf", "tipo_estagio", "valor"],
+    "stg_receitas": ["ano", "id_municipio", "sigla_uf", "estagio", "tipo_receita", "is_deducao", "valor"],
+    "stg_idhm": ["id_municipio", "ano", "sigla_uf", "idhm"],
+    "stg_populacao": ["id_municipio", "ano", "sigla_uf", "populacao"],
+    "stg_transferencias": ["id_municipio", "ano", "sigla_uf", "tipo_transferencia", "valor_total"],
+    "stg_ideb": ["id_municipio", "ano", "rede_ensino"],
+    "dim_municipio": ["sk_municipio", "id_municipio_ibge", "nome_municipio", "sigla_uf", "nome_uf", "regiao",
+                      "is_capital", "is_amazonia_legal"],
+    "dim_calendario": ["sk_ano", "ano", "decada", "is_ano_censo", "is_ano_eleitoral_municipal", "has_idhm_data",
+                       "has_siconfi_data"],
+    "dim_mandato_prefeito": ["sk_mandato", "sk_municipio", "id_municipio", "ano_eleicao", "periodo_mandato",
+                             "ano_inicio_mandato", "ano_fim_mandato", "sequencia_mandato_municipio",
+                             "partido_vencedor", "votos_vencedor", "total_votos", "turno_eleicao",
+                             "total_candidatos", "total_partidos", "nivel_competicao",
+                             "sequencia_partido_municipio"],
+    "fct_eleicoes": ["sk_municipio", "sk_ano", "id_municipio", "ano", "turno", "total_votos",
+                     "total_candidatos", "total_partidos"],
+    "fct_financas_municipais": ["sk_municipio", "sk_ano", "id_municipio", "ano", "despesa_empenhada",
+                                "despesa_liquidada", "despesa_paga", "receita_bruta", "deducoes",
+                                "deducao_fundeb", "receita_liquida"],
+    "fct_indicadores_sociais": ["sk_municipio", "sk_ano", "id_municipio", "ano", "idhm"],
+    "fct_transferencias_federais": ["sk_municipio", "sk_ano", "id_municipio", "ano", "sigla_uf", "fpm_value",
+                                    "fundeb_value", "sus_transfers", "itr_value", "ipi_exportacao_value",
+                                    "outras_federais", "total_transferencias_federais"],
+    "mart_dependencia_fiscal": ["id_municipio", "ano"],
+    "mart_eficiencia_municipal": ["id_municipio", "ano", "ranking_eficiencia_nacional"],
+    "mart_cluster_analysis": ["id_municipio_ibge", "cluster_id", "cluster_label"],
+}
+
+# Flags: true, false or, unless listed above, null.
+FLAGS = {
+    "stg_municipios": ["is_capital", "is_amazonia_legal"],
+    "stg_eleicoes": ["is_eleito", "is_segundo_turno"],
+    "stg_receitas": ["is_deducao"],
+    "stg_ideb": ["atingiu_meta"],
+    "dim_municipio": ["is_capital", "is_amazonia_legal"],
+    "dim_calendario": ["is_ano_censo", "is_ano_eleitoral_municipal", "has_idhm_data", "has_siconfi_data"],
+    "dim_mandato_prefeito": ["is_continuidade_partidaria", "is_mudanca_partido"],
+}
+
+# Accepted ranges: (table, column, min, max), bounds inclusive; nulls pass.
+RANGES = [
+    ("stg_eleicoes", "numero_partido", 10, 99),
+    ("stg_eleicoes", "votos", 0, 10000000),
+    ("stg_idhm", "idhm", 0, 1),
+    ("stg_idhm", "idhm_educacao", 0, 1),
+    ("stg_idhm", "idhm_longevidade", 0, 1),
+    ("stg_idhm", "idhm_renda", 0, 1),
+    ("stg_idhm", "indice_gini", 0, 1),
+    ("stg_idhm", "ivs", 0, 1),
+    ("stg_idhm", "esperanca_vida", 40, 90),
+    ("stg_idhm", "renda_per_capita", 0, 10000),
+    ("stg_idhm", "taxa_analfabetismo_18_mais", 0, 100),
+    ("stg_idhm", "taxa_desemprego", 0, 100),
+    ("stg_populacao", "ano", 1991, 2030),
+    ("stg_populacao", "populacao", 100, 15000000),
+    ("stg_ideb", "taxa_aprovacao", 0, 100),
+    ("stg_ideb", "ano", 2005, 2030),
+    ("stg_ideb", "ideb", 0, 10),
+    ("dim_municipio", "idhm_2010", 0, 1),
+    ("dim_municipio", "idhm_educacao", 0, 1),
+    ("dim_municipio", "idhm_longevidade", 0, 1),
+    ("dim_municipio", "idhm_renda", 0, 1),
+    ("dim_municipio", "ivs_2010", 0, 1),
+    ("dim_municipio", "gini_2010", 0, 1),
+    ("dim_municipio", "esperanca_vida_2010", 40, 90),
+    ("dim_municipio", "renda_per_capita_2010", 0, 10000),
+    ("dim_municipio", "populacao", 100, 15000000),
+    ("dim_calendario", "sk_ano", 1990, 2030),
+    ("dim_calendario", "ano", 1990, 2030),
+    ("dim_mandato_prefeito", "votos_vencedor", 0, 10000000),
+    ("dim_mandato_prefeito", "percentual_vencedor", 0, 100),
+    ("dim_mandato_prefeito", "sequencia_mandato_municipio", 1, 10),
+    ("dim_mandato_prefeito", "sequencia_partido_municipio", 1, 10),
+    ("dim_mandato_prefeito", "total_candidatos", 1, 50),
+    ("dim_mandato_prefeito", "total_partidos", 1, 50),
+    ("fct_eleicoes", "votos_vencedor", 0, 10000000),
+    ("fct_eleicoes", "percentual_vencedor", 0, 100),
+    ("fct_eleicoes", "total_candidatos", 1, 50),
+    ("fct_eleicoes", "total_partidos", 1, 50),
+    ("fct_indicadores_sociais", "idhm", 0, 1),
+    ("fct_indicadores_sociais", "idhm_educacao", 0, 1),
+    ("fct_indicadores_sociais", "idhm_longevidade", 0, 1),
+    ("fct_indicadores_sociais", "idhm_renda", 0, 1),
+    ("fct_indicadores_sociais", "indice_gini", 0, 1),
+    ("fct_indicadores_sociais", "ivs", 0, 1),
+    ("fct_indicadores_sociais", "esperanca_vida", 40, 90),
+    ("fct_indicadores_sociais", "renda_per_capita", 0, 10000),
+    ("fct_indicadores_sociais", "taxa_analfabetismo_18_mais", 0, 100),
+    ("fct_indicadores_sociais", "taxa_desemprego", 0, 100),
+    ("fct_indicadores_sociais", "idhm_percentual", 0, 100),
+    ("fct_indicadores_sociais", "ivs_percentual", 0, 100),
+    ("mart_dependencia_fiscal", "dependency_ratio", 0, 100),
+    ("mart_dependencia_fiscal", "own_revenue_ratio", 0, 100),
+    ("mart_eficiencia_municipal", "efficiency_index", 0, 100),
+    ("mart_eficiencia_municipal", "social_outcome_score", 0, 100),
+    ("mart_cluster_analysis", "idhm_2010", 0, 1),
+    ("mart_cluster_analysis", "ivs_2010", 0, 1),
+    ("mart_cluster_analysis", "gini_2010", 0, 1),
+]
+
+# Accepted value lists: (table, column, accepted values); nulls pass.
+ACCEPTED = [
+    ("stg_municipios", "sigla_uf", STATE_CODES),
+    ("stg_municipios", "regiao", REGIONS),
+    ("stg_eleicoes", "turno", [1, 2]),
+    ("stg_despesas", "tipo_estagio", ["empenhado", "liquidado", "pago", "restos_a_pagar", "outro"]),
+    ("stg_receitas", "tipo_receita", ["receita_bruta", "deducao_fundeb", "deducao_transferencias",
+                                      "outras_deducoes", "outro"]),
+    ("stg_idhm", "ano", [2000, 2010]),
+    ("stg_transferencias", "tipo_transferencia", ["FPM", "FUNDEB", "SUS", "ITR", "IPI_EXPORTACAO",
+                                                  "OUTRAS_FEDERAIS"]),
+    ("stg_ideb", "faixa_ideb", ["Desenvolvido", "Medio-Alto", "Medio", "Medio-Baixo", "Baixo"]),
+    ("dim_municipio", "sigla_uf", STATE_CODES),
+    ("dim_municipio", "regiao", REGIONS),
+    ("dim_municipio", "porte_municipio", ["Micro (< 5k)", "Pequeno (5k-20k)", "Médio (20k-100k)",
+                                          "Grande (100k-500k)", "Metrópole (500k+)"]),
+    ("dim_municipio", "faixa_idhm", IDHM_BANDS),
+    ("dim_municipio", "faixa_ivs", IVS_BANDS),
+    ("dim_mandato_prefeito", "turno_eleicao", [1, 2]),
+    ("dim_mandato_prefeito", "nivel_competicao", ["Sem Competicao", "Bipolar", "Moderada", "Alta"]),
+    ("fct_eleicoes", "turno", [1, 2]),
+    ("fct_indicadores_sociais", "ano", [2000, 2010]),
+    ("mart_cluster_analysis", "cluster_id", [0, 1, 2, 3, 4]),
+    ("mart_cluster_analysis", "status_transicao", STATUSES),
+]
+
+# Columns without repeated values.
+UNIQUE = [
+    ("stg_municipios", "id_municipio_ibge"),
+    ("dim_municipio", "sk_municipio"),
+    ("dim_municipio", "id_municipio_ibge"),
+    ("dim_calendario", "sk_ano"),
+    ("dim_calendario", "ano"),
+    ("dim_mandato_prefeito", "sk_mandato"),
+    ("mart_cluster_analysis", "id_municipio_ibge"),
+]
+
+# Text lengths: (table, column, characters).
+LENGTHS = [
+    ("stg_municipios", "id_municipio_ibge", 7),
+    ("stg_eleicoes", "id_municipio", 7),
+    ("dim_municipio", "sk_municipio", 32),
+    ("dim_municipio", "id_municipio_ibge", 7),
+]
+
+# Natural keys: one row for each combination.
+GRAINS = [
+    ("stg_populacao", ("id_municipio", "ano")),
+    ("stg_idhm", ("id_municipio", "ano")),
+    ("stg_transferencias", ("id_municipio", "ano", "tipo_transferencia")),
+    ("stg_nascimentos", ("id_municipio", "ano")),
+    ("fct_financas_municipais", ("id_municipio", "ano")),
+    ("fct_transferencias_federais", ("id_municipio", "ano")),
+    ("mart_dependencia_fiscal", ("id_municipio", "ano")),
+    ("mart_eficiencia_municipal", ("id_municipio", "ano")),
+]
+
+# Rules that published source rows are known to break (missing vote counts, other census years): these only warn.
+KNOWN_GAPS = {
+    ("not_null", "stg_eleicoes", "votos"),
+    ("not_null", "dim_mandato_prefeito", "votos_vencedor"),
+    ("not_null", "dim_mandato_prefeito", "total_votos"),
+    ("not_null", "fct_eleicoes", "total_votos"),
+    ("accepted_values", "stg_idhm", "ano"),
+    ("accepted_values", "fct_indicadores_sociais", "ano"),
+}
+
 
 def default_suite(municipio_min: int = 5500, municipio_max: int = 5600) -> list[Check]:
     """The warehouse's declared checks.
 
     The municipality row-count bound describes the full national directory
-    and only warns, so partial extracts still build.
+    and only warns, so partial extracts still build; so do ``KNOWN_GAPS``.
     """
     s = []
-    add = s.append
-    for t, key in [("stg_municipios", "id_municipio_ibge"), ("dim_municipio", "id_municipio_ibge"),
-                   ("dim_municipio", "sk_municipio")]:
-        add(Check(t, "not_null", (key,)))
-        add(Check(t, "unique", (key,)))
-    add(Check("stg_municipios", "regex", ("id_municipio_ibge",), {"pattern": "^[1-5][0-9]{6}$"}))
-    add(Check("stg_municipios", "length", ("id_municipio_ibge",), {"value": 7}))
-    add(Check("stg_municipios", "accepted_values", ("sigla_uf",), {"values": STATE_CODES}, severity="warn"))
-    add(Check("stg_municipios", "accepted_values", ("regiao",), {"values": REGIONS}))
-    add(Check("dim_municipio", "length", ("sk_municipio",), {"value": 32}))
-    add(Check("dim_municipio", "accepted_values", ("faixa_idhm",), {"values": IDHM_BANDS}))
-    add(Check("dim_municipio", "accepted_values", ("faixa_ivs",), {"values": IVS_BANDS}))
-    add(Check("dim_municipio", "row_count", (), {"min": municipio_min, "max": municipio_max}, severity="warn"))
-    add(Check("dim_calendario", "row_count", (), {"min": 41, "max": 41}))
-    add(Check("dim_calendario", "unique", ("ano",)))
-    add(Check("stg_populacao", "unique_combination", ("id_municipio", "ano")))
-    add(Check("stg_populacao", "range", ("populacao",), {"min": 100, "max": 15000000}, severity="warn"))
-    add(Check("stg_idhm", "unique_combination", ("id_municipio", "ano")))
-    add(Check("stg_idhm", "range", ("idhm",), {"min": 0, "max": 1}))
-    for ledger in ["stg_despesas", "stg_receitas"]:
-        for column in ["id_municipio", "ano", "valor"]:
-            add(Check(ledger, "not_null", (column,)))
-    add(Check("stg_transferencias", "not_null", ("tipo_transferencia",)))
-    add(Check("stg_transferencias", "unique_combination", ("id_municipio", "ano", "tipo_transferencia")))
-    add(Check("stg_transferencias", "expression", ("valor_total",), {"expression": "valor_total > 0"}))
-    add(Check("stg_ideb", "not_null", ("id_municipio",)))
-    add(Check("stg_ideb", "not_null", ("ano",)))
-    add(Check("stg_ideb", "range", ("ideb",), {"min": 0, "max": 10}))
-    add(Check("stg_eleicoes", "range", ("turno",), {"min": 1, "max": 2}))
-    add(Check("stg_eleicoes", "range", ("votos",), {"min": 0, "max": 10000000}, severity="warn"))
-    add(Check("dim_mandato_prefeito", "unique", ("sk_mandato",)))
-    add(Check("dim_mandato_prefeito", "relationship", ("sk_municipio",), {"to": "dim_municipio",
-                                                                         "field": "sk_municipio"},
-              severity="warn"))
-    add(Check("dim_mandato_prefeito", "range", ("total_candidatos",), {"min": 1, "max": 50}, severity="warn"))
+
+    def add(table, kind, columns=(), severity="error", **params):
+        if (kind, table, *columns) in KNOWN_GAPS:
+            severity = "warn"
+        s.append(Check(table, kind, tuple(columns), params, severity))
+
+    for table, columns in NEVER_NULL.items():
+        for column in columns:
+            add(table, "not_null", [column])
+    for table, columns in FLAGS.items():
+        for column in columns:
+            add(table, "accepted_values", [column], values=[True, False])
+    for table, column, lo, hi in RANGES:
+        add(table, "range", [column], min=lo, max=hi)
+    for table, column, values in ACCEPTED:
+        add(table, "accepted_values", [column], values=values)
+    for table, column in UNIQUE:
+        add(table, "unique", [column])
+    for table, column, value in LENGTHS:
+        add(table, "length", [column], value=value)
+    for table, columns in GRAINS:
+        add(table, "unique_combination", columns)
+    add("stg_municipios", "regex", ["id_municipio_ibge"], pattern="^[1-5][0-9]{6}$")
+    add("dim_mandato_prefeito", "regex", ["periodo_mandato"], pattern="^[0-9]{4}-[0-9]{4}$")
+    add("dim_municipio", "row_count", severity="warn", min=municipio_min, max=municipio_max)
+    add("dim_calendario", "row_count", min=41, max=41)
+    add("dim_mandato_prefeito", "relationship", ["sk_municipio"], severity="warn", to="dim_municipio",
+        field="sk_municipio")
     for fact in ["fct_indicadores_sociais", "fct_eleicoes", "fct_financas_municipais",
                  "fct_transferencias_federais"]:
-        add(Check(fact, "not_null", ("sk_municipio",)))
-        add(Check(fact, "relationship", ("sk_municipio",), {"to": "dim_municipio", "field": "sk_municipio"}))
-        add(Check(fact, "relationship", ("sk_ano",), {"to": "dim_calendario", "field": "sk_ano"}))
-    add(Check("fct_financas_municipais", "unique_combination", ("id_municipio", "ano")))
-    add(Check("fct_transferencias_federais", "unique_combination", ("id_municipio", "ano")))
-    add(Check("fct_transferencias_federais", "expression", (),
-              {"expression": "total_transferencias_federais = fpm_value + fundeb_value + sus_transfers + "
-                             "itr_value + ipi_exportacao_value + outras_federais"}))
-    add(Check("mart_dependencia_fiscal", "range", ("dependency_ratio",), {"min": 0, "max": 100}))
-    add(Check("mart_dependencia_fiscal", "range", ("own_revenue_ratio",), {"min": 0, "max": 100},
-              severity="warn"))
-    add(Check("mart_dependencia_fiscal", "expression", ("revenue_effort_index",),
-              {"expression": "revenue_effort_index >= 0"}, severity="warn", where="revenue_effort_index is not null"))
-    add(Check("mart_dependencia_fiscal", "unique_combination", ("id_municipio", "ano")))
-    add(Check("mart_eficiencia_municipal", "range", ("efficiency_index",), {"min": 0, "max": 100}))
-    add(Check("mart_eficiencia_municipal", "unique_combination", ("id_municipio", "ano")))
-    add(Check("mart_cluster_analysis", "range", ("cluster_id",), {"min": 0, "max": 4}))
-    add(Check("mart_cluster_analysis", "accepted_values", ("status_transicao",), {"values": STATUSES}))
-    add(Check("mart_cluster_analysis", "unique", ("id_municipio_ibge",)))
+        add(fact, "relationship", ["sk_municipio"], to="dim_municipio", field="sk_municipio")
+        add(fact, "relationship", ["sk_ano"], to="dim_calendario", field="sk_ano")
+    add("stg_transferencias", "expression", ["valor_total"], expression="valor_total > 0")
+    add("fct_transferencias_federais", "expression",
+        expression="total_transferencias_federais = fpm_value + fundeb_value + sus_transfers + "
+                   "itr_value + ipi_exportacao_value + outras_federais")
+    add("mart_dependencia_fiscal", "expression", ["revenue_effort_index"], expression="revenue_effort_index >= 0")
     return s
 
 
