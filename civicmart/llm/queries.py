@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from civicmart.llm.line_dedup import drop_shared_lines
 from civicmart.llm.mixing import mix_sources
 from civicmart.llm.packing import pack_sequences
 from civicmart.llm.personal_data import BASE, find_personal_data
-from civicmart.llm.sharding import deal_to_shards
+from civicmart.llm.sharding import deal_to_shards, write_shards
 from civicmart.llm.vectors import link_near_vectors
+from civicmart.sources.storage import workspace
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,15 +42,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its place in one of 16 shuffled shards."""
+    """Write the documents to 16 shuffled shards; per document, its place there and what is stored of it."""
+    dealt = deal_to_shards(_documents(spark, folder).select("doc_id", "text"), shards=16)
+    stored = write_shards(dealt, workspace(spark, "shards", uuid4().hex))
     text = F.coalesce("text", F.lit(""))
-    records = _documents(spark, folder).select(
+    return stored.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )
-    dealt = deal_to_shards(records, shards=16, row_bytes=F.lit(64))
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:

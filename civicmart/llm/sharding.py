@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.llm.session import checkpointed, shuffle_partitions
+from civicmart.llm.session import shuffle_partitions
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -48,12 +48,13 @@ def deal_to_shards(
         .select("shard", "bucket", F.coalesce(F.sum("records").over(in_order), F.lit(0)).alias("offset"))
     )
     permuted = (
-        scattered.repartition(max(parts, shards * buckets), "shard", "bucket")
+        scattered.repartitionByRange(max(parts, shards * buckets), "shard", "bucket")
         .groupBy("shard", "bucket")
         .agg(F.collect_list("record").alias("records"))
         .select("shard", "bucket", F.posexplode(F.shuffle("records", seed)).alias("place", "record"))
     )
-    return permuted.join(offsets, ["shard", "bucket"]).select(
+    # One small row for each bucket is sent to all tasks, so the records stay in the order of their slots.
+    return permuted.join(F.broadcast(offsets), ["shard", "bucket"]).select(
         "record.*",
         "shard",
         "bucket",
@@ -62,9 +63,11 @@ def deal_to_shards(
     )
 
 
-def write_shards(dealt: DataFrame, folder: str) -> None:
-    """Write one subfolder for each shard, its files in slot order."""
-    parts = shuffle_partitions(dealt.sparkSession)
-    # A bucket that is shuffled again, after an executor is lost, comes out in another order: settle the slots first.
-    ordered = checkpointed(dealt).repartitionByRange(parts, "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(dealt: DataFrame, folder: str) -> DataFrame:
+    """Write one subfolder for each shard, its files in slot order, and return the records as they are stored.
+
+    ``dealt`` is what ``deal_to_shards`` returns. Its tasks hold whole buckets in order and each writes its own, so a
+    bucket that is permuted again, after an executor is lost, still gets every slot once.
+    """
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return dealt.sparkSession.read.schema(dealt.schema).parquet(folder)

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from civicmart.llm.line_dedup import drop_shared_lines
 from civicmart.llm.mixing import mix_sources, repeated_by_mix
 from civicmart.llm.packing import pack_sequences
 from civicmart.llm.personal_data import find_personal_data
-from civicmart.llm.sharding import deal_to_shards
+from civicmart.llm.queries import sharded_documents
+from civicmart.llm.sharding import deal_to_shards, write_shards
 from civicmart.llm.vectors import link_near_vectors
 
 SCHEMA = "doc_id long, text string, source string, size string, kept string, bucket string, spans string"
@@ -130,6 +132,24 @@ def test_shards_have_no_gaps(docs, rows, none):
     assert deal_to_shards(none, 4).count() == 0
 
 
+def test_written_shards_hold_whole_texts(docs, rows, tmp_path):
+    stored = write_shards(deal_to_shards(docs.select("doc_id", "text"), 4, bucket_bytes=2000), str(tmp_path / "shards"))
+    assert {r.doc_id: r.text for r in stored.collect()} == {i: t for i, t, *_ in rows}
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 4
+    for shard in tmp_path.glob("shards/shard=*"):
+        files = sorted(str(x) for x in shard.glob("*.parquet"))
+        slots = [r.slot for file in files for r in docs.sparkSession.read.parquet(file).collect()]
+        assert slots == list(range(len(slots)))
+
+
+def test_sharding_query_stores_the_documents(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharded_documents(spark, str(tmp_path))
+    assert "text" in spark.read.parquet(*found.inputFiles()).columns
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found.collect()} == {
+        i: (len((t or "").encode()) + 1, crc32((t or "").encode())) for i, t, *_ in rows}
+
+
 def test_packing_round_trip(docs, rows, none):
     from tokenizers import Tokenizer
 
