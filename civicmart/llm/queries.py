@@ -15,7 +15,9 @@ from civicmart.llm.line_dedup import drop_shared_lines
 from civicmart.llm.mixing import mix_sources
 from civicmart.llm.packing import pack_sequences
 from civicmart.llm.personal_data import BASE, find_personal_data
+from civicmart.llm.resampling import resample
 from civicmart.llm.sharding import deal_to_shards, write_shards
+from civicmart.llm.token_counts import count_tokens
 from civicmart.llm.vectors import link_near_vectors
 from civicmart.sources.storage import workspace
 
@@ -100,3 +102,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(*BASE))), 256)
     return found.select("doc_id", *map(number, BASE), base.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how near its words are to the benchmark's, and its rank among the tenth that is drawn for that."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return resample(_documents(spark, folder), target, percent=10, longest=1)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of tokens and whether these are more than 4096."""
+    return count_tokens(_documents(spark, folder))
