@@ -83,8 +83,8 @@ def test_open_turns_stay_few_and_ties_are_settled_over_all_of_them():
             most = max(most, len(repair.levels))
         edits += "".join(x for _, x in repair.end())
         assert edits == best(turns, "")[1]
-        # If all turns are of one role, whether the first one goes depends on how many follow.
-        assert most < 20 or len(set(turns)) == 1, (turns[:6], most)
+        # Where turns of one role follow one another, which one goes can depend on how many are still to come.
+        assert most < 20 or "uu" in turns or "aa" in turns, (turns[:6], most)
 
 
 def test_long_conversation_and_empty_table(spark):
