@@ -127,7 +127,8 @@ def dependency_national_medians(spark, root) -> DataFrame:
 
 
 def approx_dependency_medians(spark, root) -> DataFrame:
-    return fiscal.approx_national_medians(warehouse(spark, root).dependency_base())
+    """The benchmarks for very large panels: as no year has to fit a task, they are the exact medians there too."""
+    return dependency_national_medians(spark, root)
 
 
 def dependency_indices(spark, root) -> DataFrame:

@@ -1,16 +1,13 @@
 """Reusable operators over entity-by-year panels.
 
 A panel is a DataFrame keyed by a municipality code and an integer year.
-These operators attach dimensions, snapshots and benchmarks, and compute
-per-entity changes and per-year ranks, without collecting anything to the
-driver.
+These operators attach dimensions and snapshots and compute per-entity
+changes, without collecting anything to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL = "All"
@@ -70,13 +67,3 @@ def year_over_year(df: DataFrame, col: str, prev_name: str, delta_name: str,
     w = Window.partitionBy(entity).orderBy(period)
     prev = F.lag(col).over(w)
     return df.withColumn(prev_name, prev).withColumn(delta_name, F.col(col) - F.col(prev_name))
-
-
-def rank_in_scope(order: Column, scope: Sequence[str], period: str = "ano") -> Column:
-    """Rank with gaps per period and scope; ``order`` is a sort expression with its null placement."""
-    return F.rank().over(Window.partitionBy(period, *scope).orderBy(order))
-
-
-def percent_rank_in_period(order: Column, period: str = "ano") -> Column:
-    """(rank - 1) / (rows - 1) per period, 0 for a period with one row."""
-    return F.percent_rank().over(Window.partitionBy(period).orderBy(order))

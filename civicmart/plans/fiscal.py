@@ -9,19 +9,16 @@ and never concentrates raw lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.bands import classify_dependency, classify_effort, classify_efficiency, fiscal_modifier
 from civicmart.functions.numeric import dec, per_capita, relative_index, round_half, safe_percentage, smallest_text
 from civicmart.functions.rules import TRANSFER_TYPES
-from civicmart.operators.panel import (
-    conform_keys,
-    percent_rank_in_period,
-    rank_in_scope,
-    year_over_year,
-)
-from civicmart.operators.ranking import bucketed_rank
+from civicmart.operators.panel import conform_keys, year_over_year
+from civicmart.operators.ranking import Rank, exact_medians, scoped_ranks
 from civicmart.plans.dimensions import BASELINE_CENSUS
 from civicmart.plans.staging import loaded_at
 
@@ -178,55 +175,18 @@ MEDIAN_COLUMNS = ["median_receita_propria_pc_nacional", "median_transfer_pc_naci
                   "median_dependency_ratio_nacional"]
 
 
-def _benchmark_inputs() -> list[Column]:
-    # Only rows with a revenue per head count towards the benchmarks.
-    has_pc = F.col("receita_total_per_capita").isNotNull()
-    return [F.when(has_pc, F.col("_own_pc")), F.when(has_pc, F.col("transferencias_per_capita")),
-            F.when(has_pc, F.col("_ratio"))]
-
-
 def national_medians(base: DataFrame) -> DataFrame:
-    """Per year, exact interpolated medians of own revenue per head, transfers per head and dependency."""
-    return (
-        base.where(F.col("receita_total_per_capita").isNotNull())
-        .groupBy("ano")
-        .agg(*[F.percentile(x, 0.5).alias(n) for x, n in zip(_benchmark_inputs(), MEDIAN_COLUMNS)])
-    )
-
-
-def with_national_medians(base: DataFrame) -> DataFrame:
-    """``base`` with its year's benchmark medians on every row.
-
-    A window aggregate over the year attaches the medians without a second
-    pass over ``base`` and a join back.
-    """
-    w = Window.partitionBy("ano")
-    return base.withColumns({n: F.percentile(x, 0.5).over(w) for x, n in zip(_benchmark_inputs(), MEDIAN_COLUMNS)})
-
+    """Per year, exact interpolated medians of own revenue per head, transfers per head and dependency.
 
-def approx_national_medians(base: DataFrame, relative_error: float = 0.001) -> DataFrame:
-    """The yearly benchmarks of ``national_medians`` from mergeable quantile sketches.
-
-    ``percentile_approx`` keeps a bounded sketch per year, so very large
-    panels never hold a year's values in one buffer.  Each result lies within
-    ``relative_error * n`` of the median rank; with an even count it is the
-    mean of the two values around the middle.
+    Only rows with a revenue per head count.
     """
-    acc = int(round(1.0 / relative_error))
+    values = [F.col("_own_pc"), F.col("transferencias_per_capita"), F.col("_ratio")]
+    return exact_medians(base.where(F.col("receita_total_per_capita").isNotNull()), dict(zip(MEDIAN_COLUMNS, values)))
 
-    def middle(value: F.Column) -> F.Column:
-        around = F.percentile_approx(value, [0.5, 0.5 + 1e-9], acc)
-        return (around[0] + around[1]) / 2
 
-    return (
-        base.where(F.col("receita_total_per_capita").isNotNull())
-        .groupBy("ano")
-        .agg(
-            middle(F.col("_own_pc")).alias("median_receita_propria_pc_nacional"),
-            middle(F.col("transferencias_per_capita")).alias("median_transfer_pc_nacional"),
-            middle(F.col("_ratio")).alias("median_dependency_ratio_nacional"),
-        )
-    )
+def with_national_medians(base: DataFrame) -> DataFrame:
+    """``base`` with its year's benchmark medians on every row; they have one row per calendar year."""
+    return base.join(F.broadcast(national_medians(base)), "ano", "left")
 
 
 def dependency_scores(d: DataFrame) -> DataFrame:
@@ -247,29 +207,12 @@ def dependency_scores(d: DataFrame) -> DataFrame:
     )
 
 
-def national_rank(df: DataFrame, value: Column, name: str, descending: bool = False, percent_name: str | None = None,
-                  method: str = "window") -> DataFrame:
-    """Yearly rank with gaps over all municipalities (nulls last), optionally with the percent rank.
-
-    ``method="window"`` sorts each year in one task; ``method="bucketed"``
-    splits each year into value ranges first (``operators.ranking``), for
-    panels too large for one task.  Both give the same numbers.
-    """
-    if method == "bucketed":
-        return bucketed_rank(df, value, ["ano"], name, descending=descending, percent_name=percent_name)
-    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
-    out = df.withColumn(name, rank_in_scope(order, []))
-    if percent_name:
-        out = out.withColumn(percent_name, percent_rank_in_period(order))
-    return out
-
-
-def dependency_ranks(scored: DataFrame, method: str = "window") -> DataFrame:
+def dependency_ranks(scored: DataFrame) -> DataFrame:
     """Previous ratio and change per municipality; national, state and effort ranks per year."""
-    r = year_over_year(scored, "dependency_ratio", "dependency_ratio_ano_anterior", "delta_dependency_ratio")
-    r = national_rank(r, F.col("_ratio"), "ranking_dependency_nacional", method=method)
-    r = r.withColumn("ranking_dependency_uf", rank_in_scope(F.col("_ratio").asc(), ["sigla_uf"]))
-    return national_rank(r, F.col("_effort"), "ranking_esforco_nacional", descending=True, method=method)
+    r = scoped_ranks(scored, F.col("_ratio"), [Rank("ranking_dependency_nacional"),
+                                               Rank("ranking_dependency_uf", ("sigla_uf",))])
+    r = scoped_ranks(r, F.col("_effort"), [Rank("ranking_esforco_nacional", descending=True)], counted=scored)
+    return year_over_year(r, "dependency_ratio", "dependency_ratio_ano_anterior", "delta_dependency_ratio")
 
 
 MART_DEPENDENCIA_COLUMNS = [
@@ -290,16 +233,21 @@ def _with_context(df: DataFrame, municipalities: DataFrame, cols) -> DataFrame:
     return df.join(ctx, "id_municipio", "inner")
 
 
+def _as_it_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def mart_dependencia_fiscal(finance: DataFrame, transfers: DataFrame, municipalities: DataFrame,
-                            rank_method: str = "window") -> DataFrame:
+                            shared: Callable[[DataFrame], DataFrame] = _as_it_is) -> DataFrame:
     """Fiscal dependency mart: transfer dependency, revenue effort, benchmarks, bands, change and ranks.
 
     Rows above 100% dependency take part in the medians, lags and ranks and
-    are dropped last.
+    are dropped last. ``shared`` may store the yearly panel, which medians and
+    ranks read several times.
     """
     base = _with_context(dependency_base(finance, transfers), municipalities,
                          ["nome_municipio", "sigla_uf", "regiao", "porte_municipio", "idhm_2010", "faixa_idhm"])
-    ranked = dependency_ranks(dependency_scores(with_national_medians(base)), rank_method)
+    ranked = dependency_ranks(shared(dependency_scores(with_national_medians(shared(base)))))
     return ranked.where(F.col("dependency_ratio") <= 100).select(*MART_DEPENDENCIA_COLUMNS, loaded_at())
 
 
@@ -327,12 +275,11 @@ def efficiency_base(finance: DataFrame, social: DataFrame, municipalities: DataF
     return b.join(soc, "id_municipio", "inner")
 
 
-def efficiency_scores(base: DataFrame, method: str = "window") -> DataFrame:
+def efficiency_scores(base: DataFrame) -> DataFrame:
     """Outcome and spending percentiles, fiscal modifier, unclamped score ``_score``, index and category."""
     outcome = social_outcome(F.col("idhm"), F.col("ivs"), F.col("indice_gini"))
-    s = base.withColumn("_outcome", outcome)
-    s = national_rank(s, F.col("_outcome"), "_r_out", percent_name="_p_out", method=method)
-    s = national_rank(s, F.col("despesa_total_per_capita"), "_r_spend", percent_name="_p_spend", method=method)
+    s = scoped_ranks(base.withColumn("_outcome", outcome), F.col("_outcome"), [Rank("_r_out", percent="_p_out")])
+    s = scoped_ranks(s, F.col("despesa_total_per_capita"), [Rank("_r_spend", percent="_p_spend")], counted=base)
     s = s.withColumns({
         "social_outcome_score": (F.col("_outcome") * 100).cast("decimal(10,2)"),
         "outcome_percentile": round_half(F.col("_p_out") * F.lit(100.0), 2),
@@ -348,17 +295,16 @@ def efficiency_scores(base: DataFrame, method: str = "window") -> DataFrame:
     })
 
 
-def efficiency_ranks(scored: DataFrame, method: str = "window") -> DataFrame:
+def efficiency_ranks(scored: DataFrame) -> DataFrame:
     """Four rank scopes, yearly percentile and change of the unclamped score."""
-    order = F.col("_score").desc()
-    r = national_rank(scored, F.col("_score"), "ranking_eficiencia_nacional", descending=True, method=method)
-    r = r.withColumns({
-        "ranking_eficiencia_uf": rank_in_scope(order, ["sigla_uf"]),
-        "ranking_eficiencia_regiao": rank_in_scope(order, ["regiao"]),
-        "ranking_eficiencia_porte": rank_in_scope(order, ["porte_municipio"]),
-    })
-    r = national_rank(r, F.col("_score"), "_r_asc", percent_name="percentile_eficiencia", method=method).drop("_r_asc")
-    return year_over_year(r, "_score", "efficiency_index_ano_anterior", "delta_efficiency_index")
+    r = scoped_ranks(scored, F.col("_score"), [
+        Rank("ranking_eficiencia_nacional", descending=True),
+        Rank("ranking_eficiencia_uf", ("sigla_uf",), descending=True),
+        Rank("ranking_eficiencia_regiao", ("regiao",), descending=True),
+        Rank("ranking_eficiencia_porte", ("porte_municipio",), descending=True),
+        Rank("_r_asc", percent="percentile_eficiencia"),
+    ])
+    return year_over_year(r.drop("_r_asc"), "_score", "efficiency_index_ano_anterior", "delta_efficiency_index")
 
 
 MART_EFICIENCIA_COLUMNS = [
@@ -372,8 +318,7 @@ MART_EFICIENCIA_COLUMNS = [
 
 
 def mart_eficiencia_municipal(finance: DataFrame, social: DataFrame, municipalities: DataFrame,
-                              rank_method: str = "window") -> DataFrame:
+                              shared: Callable[[DataFrame], DataFrame] = _as_it_is) -> DataFrame:
     """Spending efficiency mart: social outcome against spending per head, with ranks and yearly change."""
-    base = efficiency_base(finance, social, municipalities)
-    scored = efficiency_ranks(efficiency_scores(base, rank_method), rank_method)
-    return scored.select(*MART_EFICIENCIA_COLUMNS, loaded_at())
+    base = shared(efficiency_base(finance, social, municipalities))
+    return efficiency_ranks(shared(efficiency_scores(base))).select(*MART_EFICIENCIA_COLUMNS, loaded_at())

@@ -23,25 +23,20 @@ from civicmart.sources.storage import materialize
 class Warehouse:
     """Lazily built models over a set of raw tables."""
 
-    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], materialize: bool = True,
-                 rank_method: str = "window"):
+    def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame], materialize: bool = True):
         self.spark = spark
         self._raw = raw
         self.materialize = materialize
-        # "bucketed" ranks very large yearly panels without one task per year (same results).
-        self.rank_method = rank_method
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, materialize: bool = True,
-                    rank_method: str = "window") -> Warehouse:
+    def from_folder(cls, spark: SparkSession, root: str, materialize: bool = True) -> Warehouse:
         """Warehouse over raw Parquet tables stored under ``root``."""
-        return cls(spark, lambda name: scan_raw(spark, root, name), materialize, rank_method)
+        return cls(spark, lambda name: scan_raw(spark, root, name), materialize)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], materialize: bool = True,
-                    rank_method: str = "window") -> Warehouse:
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], materialize: bool = True) -> Warehouse:
         """Warehouse over raw tables given as DataFrames."""
-        return cls(spark, lambda name: check_columns(frames[name], name), materialize, rank_method)
+        return cls(spark, lambda name: check_columns(frames[name], name), materialize)
 
     def raw(self, name: str) -> DataFrame:
         return self._raw(name)
@@ -134,13 +129,13 @@ class Warehouse:
     def mart_dependencia_fiscal(self) -> DataFrame:
         return self._shared(fiscal.mart_dependencia_fiscal(
             self.fct_financas_municipais, self.fct_transferencias_federais, self.dim_municipio,
-            rank_method=self.rank_method))
+            shared=self._shared))
 
     @cached_property
     def mart_eficiencia_municipal(self) -> DataFrame:
         return self._shared(fiscal.mart_eficiencia_municipal(
             self.fct_financas_municipais, self.fct_indicadores_sociais, self.dim_municipio,
-            rank_method=self.rank_method))
+            shared=self._shared))
 
     def dependency_base(self) -> DataFrame:
         """Finance rows with positive net revenue, their transfer totals and unrounded ratios."""

@@ -104,7 +104,7 @@ def test_candidate_names_join_on_number_and_year(spark):
     assert out[0]["is_eleito"] and not out[1]["is_eleito"] and out[0]["sigla_partido"] == "PX"
 
 
-def test_percentile_window_medians_match_grouped_medians(spark):
+def test_attached_medians_match_grouped_medians(spark):
     df = spark.createDataFrame([(2020, float(v), 1.0, float(v)) for v in (1, 2, 3, 10)],
                                "ano int, _own_pc double, receita_total_per_capita double, _ratio double")
     df = df.withColumn("transferencias_per_capita", F.lit(None).cast("double"))
@@ -114,9 +114,9 @@ def test_percentile_window_medians_match_grouped_medians(spark):
     assert w["median_transfer_pc_nacional"] is None and not math.isnan(w["median_receita_propria_pc_nacional"])
 
 
-def test_sketched_medians_of_few_values_are_exact(spark):
+def test_medians_of_few_values_are_exact(spark):
     rows = [(2020, 1.0, 10.0, 5.0, 1.0), (2020, 4.0, 20.0, 7.0, 1.0), (2021, 3.0, 9.0, 2.0, 1.0)]
     base = spark.createDataFrame(
         rows, "ano int, _own_pc double, transferencias_per_capita double, _ratio double, receita_total_per_capita double")
-    found = {r[0]: tuple(r)[1:] for r in fiscal.approx_national_medians(base).collect()}
+    found = {r[0]: tuple(r)[1:] for r in fiscal.national_medians(base).collect()}
     assert found == {2020: (2.5, 15.0, 6.0), 2021: (3.0, 9.0, 2.0)}
