@@ -8,19 +8,23 @@ that store tables write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.plans import analytics, checks, clusters, fiscal, staging, studies
+from civicmart.plans.build import ANSWERS, store_models
 from civicmart.plans.build import build_warehouse as _build
 from civicmart.plans.build import open_warehouse as _open
+from civicmart.plans.refresh import refresh_warehouse
 from civicmart.plans.warehouse import Warehouse
+from civicmart.sources.catalog import Catalog
 from civicmart.sources.groups import ingest_group
 from civicmart.sources.ingest import extract_all
 from civicmart.sources.ingest import table_info as _table_info
-from civicmart.sources.raw import RAW_TABLES
-from civicmart.sources.storage import source_name, workspace
+from civicmart.sources.raw import RAW_TABLES, table_path
+from civicmart.sources.storage import source_name, source_state, workspace
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -32,6 +36,22 @@ def open_stored(spark: SparkSession, root: str) -> Warehouse:
     return _open(warehouse(spark, root), workspace(spark, "warehouse", source_name(root)))
 
 
+def refresh_stored(spark: SparkSession, root: str, new_expenses: DataFrame, new_revenues: DataFrame) -> list[int]:
+    """Update what ``build_warehouse`` stored for ``root`` after these ledger lines arrived there; the changed years."""
+    return refresh_warehouse(warehouse(spark, root), workspace(spark, "warehouse", source_name(root)), new_expenses,
+                             new_revenues)
+
+
+def answering(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse whose fiscal facts and marts are stored by year, made once for each state of the raw tables.
+
+    Questions about fiscal years are answered from these, so only the first one after a change reads the ledgers.
+    """
+    state = hashlib.sha256("".join(source_state(spark, table_path(root, x)) for x in RAW_TABLES).encode()).hexdigest()
+    folder, w = workspace(spark, "answers", source_name(root), state[:16]), warehouse(spark, root)
+    return _open(w, folder) if Catalog(spark, folder).version else store_models(w, folder, ANSWERS)
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -169,13 +189,22 @@ def _q(fn):
     return job
 
 
+def _stored(fn):
+    def job(spark, root, **params):
+        return fn(answering(spark, root), **params)
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
 get_database_stats = _q(analytics.get_database_stats)
 load_municipalities_summary = _q(analytics.load_municipalities_summary)
 get_municipality_profile = _q(analytics.get_municipality_profile)
 load_social_indicators = _q(analytics.load_social_indicators)
 get_municipality_indicators_history = _q(analytics.get_municipality_indicators_history)
 get_electoral_summary = _q(analytics.get_electoral_summary)
-get_financial_summary = _q(analytics.get_financial_summary)
+get_financial_summary = _stored(analytics.get_financial_summary)
 get_correlation_data = _q(analytics.get_correlation_data)
 get_regional_summary = _q(analytics.get_regional_summary)
 get_state_summary = _q(analytics.get_state_summary)
@@ -192,28 +221,28 @@ ols_trend = _q(analytics.ols_trend)
 indicator_histogram = _q(analytics.indicator_histogram)
 box_summary = _q(analytics.box_summary)
 idhm_change = _q(analytics.idhm_change)
-get_municipality_map_data = _q(analytics.get_municipality_map_data)
-get_state_metrics = _q(analytics.get_state_metrics)
-get_region_metrics = _q(analytics.get_region_metrics)
-top_bottom = _q(analytics.top_bottom)
-most_populous_summary = _q(analytics.most_populous_summary)
-get_dependency_rankings = _q(analytics.get_dependency_rankings)
-get_efficiency_rankings = _q(analytics.get_efficiency_rankings)
-get_dependency_vs_efficiency = _q(analytics.get_dependency_vs_efficiency)
-fiscal_quadrant_counts = _q(analytics.fiscal_quadrant_counts)
-get_fiscal_comparison_by_region = _q(analytics.get_fiscal_comparison_by_region)
-fiscal_kpis = _q(analytics.fiscal_kpis)
-get_transfer_breakdown = _q(analytics.get_transfer_breakdown)
-get_dependency_trend = _q(analytics.get_dependency_trend)
+get_municipality_map_data = _stored(analytics.get_municipality_map_data)
+get_state_metrics = _stored(analytics.get_state_metrics)
+get_region_metrics = _stored(analytics.get_region_metrics)
+top_bottom = _stored(analytics.top_bottom)
+most_populous_summary = _stored(analytics.most_populous_summary)
+get_dependency_rankings = _stored(analytics.get_dependency_rankings)
+get_efficiency_rankings = _stored(analytics.get_efficiency_rankings)
+get_dependency_vs_efficiency = _stored(analytics.get_dependency_vs_efficiency)
+fiscal_quadrant_counts = _stored(analytics.fiscal_quadrant_counts)
+get_fiscal_comparison_by_region = _stored(analytics.get_fiscal_comparison_by_region)
+fiscal_kpis = _stored(analytics.fiscal_kpis)
+get_transfer_breakdown = _stored(analytics.get_transfer_breakdown)
+get_dependency_trend = _stored(analytics.get_dependency_trend)
 get_mandate_history = _q(analytics.get_mandate_history)
-get_municipality_fiscal_profile = _q(analytics.get_municipality_fiscal_profile)
-trend_by_mandate = _q(analytics.trend_by_mandate)
-approx_indicator_quantiles = _q(analytics.approx_indicator_quantiles)
+get_municipality_fiscal_profile = _stored(analytics.get_municipality_fiscal_profile)
+trend_by_mandate = _stored(analytics.trend_by_mandate)
+approx_indicator_quantiles = _stored(analytics.approx_indicator_quantiles)
 school_quality_by_state = _q(analytics.school_quality_by_state)
 election_competition_summary = _q(analytics.election_competition_summary)
-get_transfer_trend = _q(studies.get_transfer_trend)
+get_transfer_trend = _stored(studies.get_transfer_trend)
 electoral_turnover_by_region = _q(studies.electoral_turnover_by_region)
-school_quality_vs_spending = _q(studies.school_quality_vs_spending)
+school_quality_vs_spending = _stored(studies.school_quality_vs_spending)
 mortality_by_cause_trend = _q(studies.mortality_by_cause_trend)
 spending_by_function = _q(studies.spending_by_function)
 incumbent_reelection = _q(studies.incumbent_reelection)
@@ -221,7 +250,7 @@ party_dominance_by_development = _q(studies.party_dominance_by_development)
 candidate_representation = _q(studies.candidate_representation)
 regional_indicator_histograms = _q(studies.regional_indicator_histograms)
 trend_lines_by_size_class = _q(studies.trend_lines_by_size_class)
-mandate_outcomes = _q(studies.mandate_outcomes)
+mandate_outcomes = _stored(studies.mandate_outcomes)
 
 
 # ------------------------------------------------------------------ data quality
@@ -264,7 +293,7 @@ def find_optimal_clusters(spark, root, max_k: int = 10, n_init: int = 10) -> Dat
 
 
 def mart_cluster_analysis(spark, root, n_init: int = 10) -> DataFrame:
-    w = warehouse(spark, root)
+    w = answering(spark, root)
     return clusters.mart_cluster_analysis(clusters.fit_assignments(w, n_init=n_init), w)
 
 

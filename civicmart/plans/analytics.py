@@ -48,13 +48,8 @@ def _check_indicator(name: str, allowed=RANKABLE_INDICATORS) -> str:
     return name
 
 
-def _latest_year(df: DataFrame) -> Column:
-    """The table's latest ``ano`` as a scalar subquery."""
-    return df.agg(F.max("ano")).scalar()
-
-
-def _year(df: DataFrame, year) -> Column:
-    return F.lit(year) if year is not None else _latest_year(df)
+def _year(w: Warehouse, model: str, year) -> Column:
+    return F.lit(year) if year is not None else w.latest_year(model)
 
 
 def _numbered(df: DataFrame, order: list[Column], limit: int, name: str = "posicao") -> DataFrame:
@@ -291,8 +286,7 @@ def idhm_change(w: Warehouse) -> DataFrame:
 def get_municipality_map_data(w: Warehouse, year=None, uf: str = ALL) -> DataFrame:
     """Dependency and efficiency measures side by side per municipality for one year."""
     dep = w.mart_dependencia_fiscal
-    y = _year(dep, year)
-    d = filter_scope(dep.where(F.col("ano") == y), uf=uf).select(
+    d = filter_scope(dep.where(F.col("ano") == _year(w, "mart_dependencia_fiscal", year)), uf=uf).select(
         "id_municipio", "ano", "nome_municipio", "sigla_uf", "regiao", "populacao", "dependency_ratio",
         "own_revenue_ratio", "revenue_effort_index", "transferencias_per_capita", "categoria_dependencia",
     )
@@ -351,7 +345,7 @@ def get_dependency_rankings(w: Warehouse, year=None, limit: int = 20, ascending:
                             uf: str = ALL) -> DataFrame:
     """Most autonomous (ascending) or most transfer-dependent municipalities in a year."""
     dep = w.mart_dependencia_fiscal
-    d = filter_scope(dep.where(F.col("ano") == _year(dep, year)), region=region, uf=uf)
+    d = filter_scope(dep.where(F.col("ano") == _year(w, "mart_dependencia_fiscal", year)), region=region, uf=uf)
     order = [F.col("dependency_ratio").asc() if ascending else F.col("dependency_ratio").desc(),
              F.col("id_municipio").asc()]
     return _numbered(d, order, limit).select("posicao", "id_municipio", "nome_municipio", "sigla_uf",
@@ -362,7 +356,7 @@ def get_efficiency_rankings(w: Warehouse, year=None, limit: int = 20, region: st
                             ascending: bool = False) -> DataFrame:
     """Most (or least) efficient municipalities in a year by the published index."""
     eff = w.mart_eficiencia_municipal
-    d = filter_scope(eff.where(F.col("ano") == _year(eff, year)), region=region, uf=uf)
+    d = filter_scope(eff.where(F.col("ano") == _year(w, "mart_eficiencia_municipal", year)), region=region, uf=uf)
     order = [F.col("efficiency_index").asc() if ascending else F.col("efficiency_index").desc(),
              F.col("id_municipio").asc()]
     return _numbered(d, order, limit).select("posicao", "id_municipio", "nome_municipio", "sigla_uf",
@@ -372,7 +366,7 @@ def get_efficiency_rankings(w: Warehouse, year=None, limit: int = 20, region: st
 def get_dependency_vs_efficiency(w: Warehouse, year=None, region: str = ALL, uf: str = ALL) -> DataFrame:
     """Both indices per municipality present in both marts for a year, with context and quadrant."""
     dep = w.mart_dependencia_fiscal
-    d = filter_scope(dep.where(F.col("ano") == _year(dep, year)), region=region, uf=uf).select(
+    d = filter_scope(dep.where(F.col("ano") == _year(w, "mart_dependencia_fiscal", year)), region=region, uf=uf).select(
         "id_municipio", "ano", "nome_municipio", "sigla_uf", "regiao", "populacao", "idhm_2010", "dependency_ratio")
     e = w.mart_eficiencia_municipal.select("id_municipio", "ano", "efficiency_index")
     j = d.join(e, ["id_municipio", "ano"], "inner")
@@ -413,7 +407,7 @@ def fiscal_kpis(w: Warehouse, year=None) -> DataFrame:
 def get_transfer_breakdown(w: Warehouse, year=None, region: str = ALL, uf: str = ALL) -> DataFrame:
     """Per region for a year: count, mean transfers per head and mean FPM, FUNDEB and SUS shares."""
     t = w.fct_transferencias_federais
-    t = t.where(F.col("ano") == _year(t, year)).drop("sigla_uf")
+    t = t.where(F.col("ano") == _year(w, "fct_transferencias_federais", year)).drop("sigla_uf")
     dim = w.dim_municipio.select(F.col("id_municipio_ibge").alias("id_municipio"), "regiao", "sigla_uf")
     j = filter_scope(t.join(dim, "id_municipio"), region=region, uf=uf)
     return j.groupBy("regiao").agg(

@@ -3,22 +3,22 @@
 Tables are written in dependency order, each as a new version stamped with
 ``_loaded_at``; every later model reads the stored tables of earlier
 steps, which cuts the lineage (and the planning cost) of the deep marts and
-lets a rerun after a stop rebuild the same tables.
+lets a rerun after a stop rebuild the same tables. Ledgers, fiscal facts and
+marts have a folder for each year.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicmart.operators.quality import enforce
 from civicmart.plans import clusters
 from civicmart.plans.checks import default_suite, run_quality_suite
 from civicmart.plans.staging import loaded_at
 from civicmart.plans.warehouse import Warehouse
+from civicmart.sources.catalog import Catalog
 from civicmart.sources.versioned import VersionedTable
 
 STAGING = ["stg_municipios", "stg_populacao", "stg_idhm", "stg_eleicoes", "stg_despesas", "stg_receitas",
@@ -28,14 +28,15 @@ FACTS = ["fct_indicadores_sociais", "fct_eleicoes", "fct_financas_municipais", "
 MARTS = ["mart_dependencia_fiscal", "mart_eficiencia_municipal"]
 TABLES = STAGING + DIMENSIONS + FACTS + MARTS
 
-# Sort order inside each file, so that year and code filters skip row groups by their statistics.
+FISCAL = ["fct_financas_municipais", "fct_transferencias_federais", *MARTS]
+LEDGERS = ["stg_despesas", "stg_receitas", "stg_transferencias"]
+#: What questions about fiscal years are answered from.
+ANSWERS = ["dim_calendario", "dim_municipio", "fct_indicadores_sociais", *FISCAL]
+# Sort order inside each file, so that code filters skip row groups by their statistics.
 SORT_KEYS = {
-    "fct_financas_municipais": ["ano", "id_municipio"],
-    "fct_transferencias_federais": ["ano", "id_municipio"],
+    **dict.fromkeys(FISCAL, ["id_municipio"]),
     "fct_eleicoes": ["ano", "id_municipio"],
     "fct_indicadores_sociais": ["ano", "id_municipio"],
-    "mart_dependencia_fiscal": ["ano", "id_municipio"],
-    "mart_eficiencia_municipal": ["ano", "id_municipio"],
     "dim_mandato_prefeito": ["id_municipio", "ano_eleicao"],
     "dim_calendario": ["ano"],
 }
@@ -45,45 +46,50 @@ def _stamped(df: DataFrame) -> DataFrame:
     return df if "_loaded_at" in df.columns else df.select("*", loaded_at())
 
 
-def store(w: Warehouse, name: str, df: DataFrame, root: str, build: int) -> DataFrame:
-    """Write one model as this build's version and make the warehouse read the stored copy from now on."""
-    table = VersionedTable(w.spark, os.path.join(root, name))
-    table.write(_stamped(df), build, sort_within=SORT_KEYS.get(name))
-    w.__dict__[name] = stored = table.read(build)
+def store(w: Warehouse, catalog: Catalog, name: str, df: DataFrame) -> DataFrame:
+    """Write one model and make the warehouse read the stored copy from now on; ledgers and fiscal tables by year."""
+    catalog.write(name, _stamped(df), name in FISCAL + LEDGERS, SORT_KEYS.get(name))
+    w.__dict__[name] = stored = catalog.read(name)
     return stored
 
 
+def store_models(w: Warehouse, root: str, names: list[str]) -> Warehouse:
+    """Store the named models, in an order in which none needs a later one, and answer from them."""
+    catalog, w.stored_by_job = Catalog(w.spark, root), True
+    for name in names:
+        store(w, catalog, name, getattr(w, name))
+    catalog.commit()
+    return open_warehouse(w, root)
+
+
 def build_warehouse(w: Warehouse, root: str, n_init: int = 10, suite=None) -> DataFrame:
     """Build and store every table under ``root``, run the check suite, and report stored row counts.
 
     Each build writes new versions, so tables that an earlier one stored stay readable, also by this build. The
-    report is stored last: ``open_warehouse`` takes the newest build that has one. Raises ``QualityError`` when an
+    catalog is stored last: ``open_warehouse`` reads what the newest one lists. Raises ``QualityError`` when an
     error-severity check fails; warnings are in the stored ``quality_results`` table. One build of a root may run
     at a time.
     """
-    report = VersionedTable(w.spark, os.path.join(root, "build_report"))
-    build = (report.latest_version() or 0) + 1
-    stored: dict[str, DataFrame] = {}
-    for name in TABLES:
-        stored[name] = store(w, name, getattr(w, name), root, build)
-    exports = os.path.join(root, "segmentation", f"build-{build}")
+    catalog, w.stored_by_job = Catalog(w.spark, root), True
+    stored = {name: store(w, catalog, name, getattr(w, name)) for name in TABLES}
+    exports = os.path.join(root, "segmentation", f"build-{catalog.version + 1}")
     assignments = clusters.segment_municipalities(w, exports, n_init=n_init)
-    stored["mart_cluster_analysis"] = store(w, "mart_cluster_analysis",
-                                            clusters.mart_cluster_analysis(assignments, w), root, build)
+    stored["mart_cluster_analysis"] = store(w, catalog, "mart_cluster_analysis",
+                                            clusters.mart_cluster_analysis(assignments, w))
     results = VersionedTable(w.spark, os.path.join(root, "quality_results"))
-    results.write(run_quality_suite(stored, w.spark, suite if suite is not None else default_suite()), build)
-    enforce(results.read(build))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n, df in stored.items()]
-    report.write(reduce(DataFrame.unionByName, counts), build)
-    return report.read(build)
+    results.write(run_quality_suite(stored, w.spark, suite if suite is not None else default_suite()),
+                  catalog.version + 1)
+    enforce(results.read(catalog.version + 1))
+    catalog.commit()
+    return catalog.row_counts()
 
 
 def open_warehouse(w: Warehouse, root: str) -> Warehouse:
-    """Make ``w`` answer from the newest complete build under ``root`` instead of the raw tables."""
-    build = VersionedTable(w.spark, os.path.join(root, "build_report")).latest_version()
-    if build is None:
+    """Make ``w`` answer from the tables that were last completed under ``root`` instead of the raw tables."""
+    catalog = Catalog(w.spark, root)
+    if not catalog.version:
         raise FileNotFoundError(f"no complete build under {root}")
-    for name in TABLES:
-        w.__dict__[name] = VersionedTable(w.spark, os.path.join(root, name)).read(build)
+    for name in catalog.tables:
+        w.__dict__[name] = catalog.read(name)
+        w.latest_years[name] = catalog.latest_year(name)
     return w

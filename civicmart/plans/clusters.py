@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from civicmart.functions.bands import CLUSTER_LABELS, TRANSITION_DOWN, TRANSITION_UP, transition_status
 from civicmart.operators import clustering
-from civicmart.operators.panel import ALL, filter_scope, latest_snapshot
+from civicmart.operators.panel import ALL, filter_scope
 from civicmart.operators.stats import crosstab_percent
 from civicmart.plans.staging import loaded_at
 from civicmart.plans.warehouse import Warehouse
@@ -79,10 +79,11 @@ def cluster_transition_status(assignments: DataFrame, w: Warehouse, margin: floa
 
 
 def _latest_fiscal(w: Warehouse):
-    dep = latest_snapshot(w.mart_dependencia_fiscal).select(
+    dep, eff = w.mart_dependencia_fiscal, w.mart_eficiencia_municipal
+    dep = dep.where(F.col("ano") == w.latest_year("mart_dependencia_fiscal")).select(
         F.col("id_municipio").alias(KEY), "dependency_ratio", "own_revenue_ratio", "categoria_dependencia",
         "receita_propria_per_capita", "transferencias_per_capita", "revenue_effort_index")
-    eff = latest_snapshot(w.mart_eficiencia_municipal).select(
+    eff = eff.where(F.col("ano") == w.latest_year("mart_eficiencia_municipal")).select(
         F.col("id_municipio").alias(KEY), "efficiency_index", "social_outcome_score", "spend_score",
         "categoria_eficiencia")
     return dep, eff
@@ -179,8 +180,8 @@ def mart_cluster_analysis(assignments: DataFrame, w: Warehouse) -> DataFrame:
     dep, eff = _latest_fiscal(w)
     st = cluster_transition_status(assignments, w).drop("cluster_id")
     m = _members(assignments, w).join(dep, KEY, "left").join(eff, KEY, "left").join(st, KEY, "left")
-    m = m.withColumn("ano_dados_fiscais", w.mart_dependencia_fiscal.agg(F.max("ano")).scalar()).withColumn(
-        "ano_dados_eficiencia", w.mart_eficiencia_municipal.agg(F.max("ano")).scalar())
+    m = m.withColumn("ano_dados_fiscais", w.latest_year("mart_dependencia_fiscal")).withColumn(
+        "ano_dados_eficiencia", w.latest_year("mart_eficiencia_municipal"))
     return m.select(*MART_CLUSTER_COLUMNS, loaded_at())
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmart.plans import dimensions, elections, fiscal, staging
 from civicmart.sources.raw import check_columns, scan_raw
@@ -27,6 +28,10 @@ class Warehouse:
         self.spark = spark
         self._raw = raw
         self.materialize = materialize
+        # Set by jobs that store every model themselves: a copy for later models is not needed then.
+        self.stored_by_job = False
+        # Last years of tables that were opened from a catalog.
+        self.latest_years: dict[str, int | None] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, materialize: bool = True) -> Warehouse:
@@ -41,7 +46,12 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return self._raw(name)
 
-    def _shared(self, df: DataFrame, name: str = "model") -> DataFrame:
+    def latest_year(self, name: str) -> Column:
+        """The last year of a model: known for stored yearly tables, else a scalar subquery."""
+        known = self.latest_years.get(name)
+        return F.lit(known) if known is not None else getattr(self, name).agg(F.max("ano")).scalar()
+
+    def _shared(self, df: DataFrame) -> DataFrame:
         """A model that later models read several times, stored once in the shared folder.
 
         Dimensions, facts and marts feed many downstream joins; computing
@@ -49,7 +59,11 @@ class Warehouse:
         and stops the optimizer from re-deriving the same subtree in every
         branch.  With ``materialize=False`` the model stays a lazy plan.
         """
-        return materialize(df, name) if self.materialize else df
+        return df if self.stored_by_job else self._panel(df)
+
+    def _panel(self, df: DataFrame) -> DataFrame:
+        """What one model reads several times while it is built."""
+        return materialize(df, "model") if self.materialize else df
 
     # staging
     @cached_property
@@ -129,13 +143,13 @@ class Warehouse:
     def mart_dependencia_fiscal(self) -> DataFrame:
         return self._shared(fiscal.mart_dependencia_fiscal(
             self.fct_financas_municipais, self.fct_transferencias_federais, self.dim_municipio,
-            shared=self._shared))
+            shared=self._panel))
 
     @cached_property
     def mart_eficiencia_municipal(self) -> DataFrame:
         return self._shared(fiscal.mart_eficiencia_municipal(
             self.fct_financas_municipais, self.fct_indicadores_sociais, self.dim_municipio,
-            shared=self._shared))
+            shared=self._panel))
 
     def dependency_base(self) -> DataFrame:
         """Finance rows with positive net revenue, their transfer totals and unrounded ratios."""
