@@ -29,6 +29,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ARTICLE = re.compile(r"<article\b", re.I)
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _NOISE_TAGS = set("nav footer aside form button dialog menu head".split())
@@ -149,6 +150,18 @@ def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["host", "page", "node", "said", "content"])
 
 
+def _main_side(blocks: list[tuple[str, str]], articles: int) -> list[str]:
+    """The texts inside the page's articles, or those beside them where the articles are mere teasers.
+
+    Several articles are teasers if they say less than what is beside them, a single one if it says far less.
+    """
+    sides: tuple[list[str], list[str]] = ([], [])
+    for path, text in blocks:
+        sides[presentation(path)].append(text)
+    beside, inside = (sum(map(len, x)) for x in sides)
+    return sides[inside > 0 and inside * (1 if articles > 1 else 4) >= beside]
+
+
 def _main_text(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +171,7 @@ def _main_text(names: list[str]):
                 if low:
                     cut, contents = set(low), _contents(blocks)
                     blocks = [(path, text) for path, text in blocks if contents.get(path) not in cut]
-                # Where nothing is known of the site, names alone decide; an article leaves out what is beside it.
-                least = max([0, *(presentation(path) for path, _ in blocks)])
-                kept = [text for path, text in blocks if presentation(path) >= least]
-                texts.append("\n".join(kept))
+                texts.append("\n".join(_main_side(blocks, len(_ARTICLE.findall(html or "")))))
             yield pa.record_batch([pa.array(texts, pa.string()) if x == "text" else batch[x] for x in names], names=names)
 
     return run
@@ -210,8 +220,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The pages with their main text in ``text``, blocks joined by line ends, and ``n_chars``, its code points.
 
     ``pages`` has ``url`` and ``html``; other columns pass through, but for ones named ``text`` or ``n_chars``.
-    Character references are decoded and white space inside a block becomes one space. If a page has an article,
-    that is its text; otherwise all that neither names another role nor is of low importance on its site. A null or
+    Character references are decoded and white space inside a block becomes one space. Parts that name another role or
+    are of low importance on their site go. Of what is left, a page's articles are its text, unless they are mere
+    teasers of other pages; then the rest is. Repeated rows get the same text each. A null or
     empty page, or one with nothing else, has an empty text. Without a host nothing is compared.
     """
     pages = pages.drop("text", "n_chars", "_cut", "_host")

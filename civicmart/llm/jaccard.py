@@ -33,6 +33,8 @@ BAND_BITS = 10
 FREQUENT = 8
 #: Documents that one task compares with as many others at a time.
 BLOCK = 512
+#: Documents whose shingles a task holds at a time.
+SLICE = 2_000
 _INDEX = "combination long, shingle_set long, doc_id long, n_shingles int"
 
 
@@ -78,19 +80,25 @@ def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As many documents as a task keeps the shingles of at a time."""
+    for batch in batches:
+        yield from (batch.slice(i, SLICE) for i in range(0, batch.num_rows, SLICE))
+
+
 def _index(words: int, percent: int):
-    """A row for each document, and for each distinct set of an Arrow batch one for each combination."""
+    """A row for each document, and for each distinct set of a slice of them one for each combination."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = shingle_sets(batch["text"], words)
             sizes = np.array([len(x) for x in sets], np.int32)
             names = np.array([mixed(x + x.sum(dtype=np.uint64)).sum(dtype=np.uint64) for x in sets], np.uint64)
             own = (mixed(np.arange(len(sets), dtype=np.uint64) + names) >> BAND_BITS << BAND_BITS).view(np.int64)
             yield pa.record_batch([own, names.view(np.int64), batch["doc_id"], sizes], names=_NAMES)
             distinct = [i for i in np.unique(names, return_index=True)[1] if sizes[i]]
-            for start in range(0, len(distinct), 1000):
-                some = distinct[start : start + 1000]
+            for start in range(0, len(distinct), 500):
+                some = distinct[start : start + 500]
                 each = [combinations(sets[i], percent) for i in some]
                 of = np.repeat(names[some], [len(x) for x in each]).view(np.int64)
                 empty = pa.nulls(len(of), pa.int64())
@@ -135,7 +143,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _as_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = pa.array([x.tobytes() for x in shingle_sets(batch["text"], words)], pa.binary())
             others = [x for x in batch.schema.names if x != "text"]
             yield pa.record_batch([*(batch[x] for x in others), sets], names=[*others, "shingles"])

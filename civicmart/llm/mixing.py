@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmart.llm.session import sent_if_small
+
 #: Slices of the key range for each source; a source of a billion documents has about a million in each.
 SLICES = 1024
 
@@ -111,6 +113,7 @@ def mix_sources(
         .join(_named(ends, "_at"), F.col("_of").eqNullSafe(F.col("_at")), "left")
         .select("_of", "source_size", "target", "_epochs", "_end", "_last")
     )
+    plan = sent_if_small(plan)  # a row for each source: texts stay where they are, however large a source is
     chosen = (F.col("_slice") < F.col("_end")) | (
         (F.col("_slice") == F.col("_end"))
         & F.coalesce(F.struct("_key", F.col("doc_id").alias("_id")) <= F.col("_last"), F.lit(False))

@@ -9,7 +9,6 @@ partition's end becomes shorter sequences whose lengths are powers of two, so no
 from __future__ import annotations
 
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,23 +25,20 @@ from civicmart.llm.session import shuffle_partitions
 DIMENSIONS, BITS = 4, 8
 #: Documents for each partition that the sample for scale and splitters aims at.
 SAMPLED = 50
-#: Words whose ids a task remembers.
-REMEMBERED = 500_000
+#: New words after which a task forgets those that have not come up since as many.
+REMEMBERED = 300_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 up."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+#: A word of its own between others, so that the tokens of many words at once can be told apart.
+BETWEEN = "~"
 
 
 class WordTokenizer:
     """Ids from a vocabulary that lower-cases texts and never joins words across white space.
 
-    Each distinct word is tokenised once and remembered. Words of letters alone go straight to the vocabulary's
-    merges; all others take the tokenizer's whole way.
+    Each distinct word is tokenised once and remembered, together with all other new ones of its batch. Words that
+    have not come up for long are forgotten.
     """
 
     def __init__(self, path: str):
@@ -51,26 +47,42 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-        self.letters = _byte_letters()
-
-    def word(self, word: str) -> bytes:
-        if word not in self.known:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            lower = word.lower()
-            if lower.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
-                spelt = lower if lower.isascii() else "".join(self.letters[b] for b in lower.encode())
-                ids = [x.id for x in self.tokenizer.model.tokenize(spelt)]
-            else:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.known[word] = np.array(ids, self.dtype).tobytes()
-        return self.known[word]
+        self.before: dict[str, bytes] = {}
+        self.between = self.ids(BETWEEN)
+        if len(self.between) != 1:
+            raise ValueError(f"{path} has no token for {BETWEEN!r}")
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        if len(self.known) >= REMEMBERED:
+            self.known, self.before = {}, self.known
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.before:
+                    self.known[word] = self.before[word]
+                elif BETWEEN in word:
+                    self.known[word] = self.ids(word).tobytes()
+                else:
+                    new.append(word)
+        for start in range(0, len(new), 20_000):
+            some = new[start : start + 20_000]
+            ids = self.ids(f" {BETWEEN} ".join(some))
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids)) * ids.itemsize
+            data, at = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist(), strict=True):
+                self.known[word] = data[at:end]
+                at = end + ids.itemsize
+        return [self.known[x] for x in words]
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text's ids start and end."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        spelt = [self.word(x) for x in coded.dictionary.to_pylist()]
+        spelt = self.words(coded.dictionary.to_pylist())
         ids = np.frombuffer(b"".join(spelt), self.dtype)
         lengths = np.array([len(x) // self.dtype.itemsize for x in spelt], np.int64)
         code = coded.indices.to_numpy()
@@ -114,9 +126,15 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+@lru_cache(maxsize=1)
+def _random_vectors() -> np.ndarray:
+    """One for each token id."""
+    return np.random.default_rng(5).standard_normal((1 << 16, DIMENSIONS), np.float32)
+
+
 def _projected(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each document's mean over random vectors, one for each token id."""
-    table = np.random.default_rng(5).standard_normal((1 << 16, DIMENSIONS), np.float32)
+    table = _random_vectors()
     found = np.zeros((len(bounds) - 1, DIMENSIONS))
     filled = np.flatnonzero(np.diff(bounds))
     for start in range(0, len(filled), 500):
@@ -146,8 +164,8 @@ def _sampled(path: str):
 def _tokenised(path: str, end_id: int, centre: np.ndarray, spread: np.ndarray, splitters: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
                 tokenizer = _tokenizer(path)
                 ids, bounds = tokenizer.texts(batch["text"])
                 place = _places(_projected(ids, bounds), centre, spread, batch["salt"].to_numpy())

@@ -251,6 +251,20 @@ def test_names_of_the_layout_cut_no_text(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(bodies)), "Story")
 
 
+def test_teasers_do_not_replace_the_story(spark):
+    # Made-up pages: cards that lead to other stories are articles too.
+    cards = "".join(f"<article class='card'><h3>Teaser {i}</h3></article>" for i in range(3))
+    story = "<p>The story is told here at length.</p><p>It goes on and ends.</p>"
+    bodies = [f"<div class='content'>{story}</div>{cards}", f"{cards}<main>{story}</main>", f"<article>{story}</article><div>More</div>"]
+    pages = [(i, "https://cards.example/", f"<body>{x}</body>") for i, x in enumerate(bodies)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    whole = "The story is told here at length.\nIt goes on and ends."
+    assert texts[0] == texts[2] == whole and texts[1].endswith(whole)
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(none).count() == 0
+
+
 def test_language_of_held_out_texts(spark, none):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     dice = random.Random(4)
