@@ -8,9 +8,11 @@ partition's end becomes shorter sequences whose lengths are powers of two, so no
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.llm.pair_merging import PairTable, join_pairs
 from civicmart.llm.session import shuffle_partitions
 
 #: Dimensions of the curve and bits for each.
@@ -26,19 +29,29 @@ DIMENSIONS, BITS = 4, 8
 #: Documents for each partition that the sample for scale and splitters aims at.
 SAMPLED = 50
 #: New words after which a task forgets those that have not come up since as many.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 up."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 #: A word of its own between others, so that the tokens of many words at once can be told apart.
 BETWEEN = "~"
+#: Marks that are tokens of their own beside a word of letters.
+MARKS = ".,;:!?()\""
 
 
 class WordTokenizer:
     """Ids from a vocabulary that lower-cases texts and never joins words across white space.
 
-    Each distinct word is tokenised once and remembered, together with all other new ones of its batch. Words that
-    have not come up for long are forgotten.
+    Each distinct word is tokenised once and remembered. Words of letters, without the marks beside them, are joined in
+    arrays, all new ones of a batch at once; others take the tokenizer's whole way. Words that have not come up for long
+    are forgotten.
     """
 
     def __init__(self, path: str):
@@ -51,6 +64,16 @@ class WordTokenizer:
         self.between = self.ids(BETWEEN)
         if len(self.between) != 1:
             raise ValueError(f"{path} has no token for {BETWEEN!r}")
+        model = json.loads(self.tokenizer.to_str())["model"]
+        vocabulary, end = model["vocab"], model["end_of_word_suffix"] or ""
+        merges = [x.split(" ") if isinstance(x, str) else x for x in model["merges"]]
+        # Symbols are ids from 1 up.
+        self.pairs = PairTable({
+            (vocabulary[a] + 1, vocabulary[b] + 1): (rank, vocabulary[a + b] + 1) for rank, (a, b) in enumerate(merges)
+        })
+        letters = _byte_letters()
+        self.inner = np.array([vocabulary[letters[b]] + 1 for b in range(256)], np.int32)
+        self.last = np.array([vocabulary[letters[b] + end] + 1 for b in range(256)], np.int32)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
@@ -59,24 +82,58 @@ class WordTokenizer:
         """The ids of each word."""
         if len(self.known) >= REMEMBERED:
             self.known, self.before = {}, self.known
-        new = []
+        known, before = self.known, self.before
+        runs, others, marked = {}, [], []
         for word in words:
-            if word not in self.known:
-                if word in self.before:
-                    self.known[word] = self.before[word]
-                elif BETWEEN in word:
-                    self.known[word] = self.ids(word).tobytes()
-                else:
-                    new.append(word)
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
+            if word in known:
+                continue
+            if word in before:
+                known[word] = before[word]
+                continue
+            core = word.strip(MARKS)
+            if not core or core == word and core.isalpha():
+                runs[word] = None
+            elif core.isalpha() and "İ" not in core:
+                parts = [x for x in word.partition(core) if x]
+                marked.append((word, parts))
+                runs.update((x, None) for x in parts if x not in known)
+            else:
+                others.append(word)
+        # Lower case depends on what is beside these two, and other signs may have to be composed first.
+        plain = [x for x in runs if x.isascii() or "Σ" not in x and "İ" not in x and is_normalized("NFC", x)]
+        if len(plain) < len(runs):
+            others += runs.keys() - set(plain)
+        self._join(plain)
+        self._encode([x for x in others if BETWEEN not in x])
+        known.update((x, self.ids(x).tobytes()) for x in others if BETWEEN in x)
+        known.update((word, b"".join([known[x] for x in parts])) for word, parts in marked)
+        return [known[x] for x in words]
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data, size = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+        bounds = zip(words, (starts * size).tolist(), (ends * size).tolist(), strict=True)
+        self.known.update((x, data[a:b]) for x, a, b in bounds)
+
+    def _join(self, words: list[str]) -> None:
+        """Tokenise runs of letters or of marks, each of which is joined by itself."""
+        if not words:
+            return
+        letters = np.frombuffer("\n".join([*words, ""]).lower().encode(), np.uint8)
+        line = letters == 10
+        ends = np.append(line[1:], False)[~line]
+        first = np.concatenate(([True], ends[:-1]))
+        letters = letters[~line]
+        left = join_pairs(np.where(ends, self.last[letters], self.inner[letters]), first, self.pairs)
+        up_to = np.cumsum(left >= 0)[ends]
+        self._remember(words, left[left >= 0] - 1, np.concatenate(([0], up_to[:-1])), up_to)
+
+    def _encode(self, words: list[str]) -> None:
+        """Tokenise any words the whole way, kept apart by a sign that none of them has."""
+        for start in range(0, len(words), 20_000):
+            some = words[start : start + 20_000]
             ids = self.ids(f" {BETWEEN} ".join(some))
-            ends = np.append(np.flatnonzero(ids == self.between), len(ids)) * ids.itemsize
-            data, at = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end + ids.itemsize
-        return [self.known[x] for x in words]
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
+            self._remember(some, ids, np.concatenate(([0], ends[:-1] + 1)), ends)
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text's ids start and end."""

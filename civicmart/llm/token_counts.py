@@ -19,40 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.llm.pair_merging import PairTable, join_pairs
+
 #: How vocabularies write a space.
 SPACE = "▁"
 #: Words that are joined at a time.
 WORDS = 1 << 20
-_NEVER = np.int32(2**31 - 1)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class PairTable:
-    """For two symbols that a piece consists of, the piece's rank and symbol: open addresses in numpy arrays."""
-
-    def __init__(self, pairs: dict[tuple[int, int], tuple[int, int]]):
-        self.bits = max(4, (2 * len(pairs)).bit_length())
-        self.keys = np.zeros(1 << self.bits, np.uint64)
-        self.found = np.full((1 << self.bits, 2), (_NEVER, 0), np.int32)
-        for (left, right), found in pairs.items():
-            key = np.uint64(left << 32 | right)
-            at = int(self._home(np.array([key]))[0])
-            while self.keys[at]:
-                at = (at + 1) % len(self.keys)
-            self.keys[at], self.found[at] = key, found
-
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * _ODD) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def __call__(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and symbol of each joint piece; the rank is ``_NEVER`` where there is none."""
-        keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
-        at, todo = self._home(keys), np.arange(len(keys))
-        while len(todo):
-            held = self.keys[at[todo]]
-            todo = todo[(held != keys[todo]) & (held != 0)]
-            at[todo] = (at[todo] + 1) % len(self.keys)
-        return self.found[at, 0], self.found[at, 1]
 
 
 class TokenCounter:
@@ -90,61 +62,16 @@ class TokenCounter:
             if self.counts(pa.array([text]))[0] != len(model.encode(text)):
                 raise ValueError(f"{path} rewrites texts or has pieces of its user's own; neither is supported")
 
-    def joined_symbols(self, points: np.ndarray, starts: np.ndarray, one_by_one: bool = False) -> np.ndarray:
+    def tokens(self, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Tokens of each word; ``points`` has the characters of all words, ``starts`` where each word begins."""
         symbols = self.letter[points]
+        cut = np.zeros(len(points), bool)
+        cut[starts] = True
+        cut[1:] |= ~self.joined[symbols[:-1], symbols[1:]]
+        left = join_pairs(symbols, cut, self.pairs)
         utf8 = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        size = np.where(self.known[points], 1, utf8)
-        tokens = np.add.reduceat(size, starts)
-        word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(points))))
-        whole = word  # the word that a symbol belongs to; ``part`` numbers what can be joined
-        cut = np.ones(len(points), bool)
-        cut[1:] = (word[1:] != word[:-1]) | ~self.joined[symbols[:-1], symbols[1:]]
-        rank, piece = np.full(len(points), _NEVER), np.zeros(len(points), np.int32)
-        inside = np.flatnonzero(~cut) - 1
-        rank[inside], piece[inside] = self.pairs(symbols[inside], symbols[inside + 1])
-        again: list[np.ndarray] = []
-        while len(symbols):
-            first = np.flatnonzero(cut)
-            best, lengths = np.minimum.reduceat(rank, first), np.diff(np.append(first, len(symbols)))
-            alive = np.repeat(best < _NEVER, lengths)
-            if not alive.all():
-                symbols, size, whole, cut, rank, piece = (x[alive] for x in (symbols, size, whole, cut, rank, piece))
-                lengths, best = lengths[best < _NEVER], best[best < _NEVER]
-                if not len(symbols):
-                    break
-            least = np.repeat(best, lengths)
-            at = np.flatnonzero(rank == least)
-            if one_by_one:
-                at = at[np.concatenate(([True], np.cumsum(cut)[at[1:]] != np.cumsum(cut)[at[:-1]]))]
-            else:  # of pairs that overlap, every other one is joined, from the left
-                order = np.arange(len(at))
-                begins = np.concatenate(([True], at[1:] != at[:-1] + 1))
-                at = at[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
-            limit, of = least[at], whole[at]
-            np.subtract.at(tokens, of, size[at] + size[at + 1] - 1)
-            symbols[at], size[at] = piece[at], 1
-            keep = np.ones(len(symbols), bool)
-            keep[at + 1] = False
-            now = np.cumsum(keep)[at] - 1
-            symbols, size, whole, cut, rank, piece = (x[keep] for x in (symbols, size, whole, cut, rank, piece))
-            last = np.append(cut[1:], True)
-            rank[now[last[now]]] = _NEVER
-            right, left = now[~last[now]], now[~cut[now]] - 1
-            rank[right], piece[right] = self.pairs(symbols[right], symbols[right + 1])
-            rank[left], piece[left] = self.pairs(symbols[left], symbols[left + 1])
-            if not one_by_one:
-                # A new pair that ranks before the one just joined would have had its turn before the next of those.
-                sooner = np.minimum(rank[now], np.where(cut[now], _NEVER, rank[now - 1])) <= limit
-                if sooner.any():
-                    again.append(of[sooner])
-        if again:
-            some = np.unique(np.concatenate(again))
-            ends = np.append(starts, len(points))
-            taken = np.concatenate([points[ends[i] : ends[i + 1]] for i in some])
-            lengths = (ends[1:] - ends[:-1])[some]
-            tokens[some] = self.joined_symbols(taken, np.cumsum(lengths) - lengths, one_by_one=True)
-        return tokens
+        alone = np.where(self.known[points], 1, utf8)  # a character without a piece is written as its bytes
+        return np.add.reduceat(np.where(left == symbols, alone, left >= 0), starts)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
@@ -167,7 +94,7 @@ class TokenCounter:
             coded = words.dictionary_encode()
             spelt, lengths = coded.dictionary, pc.utf8_length(coded.dictionary).to_numpy()
             points = np.frombuffer("".join(spelt.to_pylist()).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
-            tokens = self.joined_symbols(points, np.cumsum(lengths) - lengths)
+            tokens = self.tokens(points, np.cumsum(lengths) - lengths)
             totals[i + 1 : i + len(bounds)] = tokens[coded.indices.to_numpy()]
         return np.diff(np.cumsum(totals)[np.searchsorted(begins, ends)])
 
