@@ -83,6 +83,7 @@ class WordTokenizer:
         if len(self.known) >= REMEMBERED:
             self.known, self.before = {}, self.known
         known, before = self.known, self.before
+        known[""] = b""  # what white space at a text's ends leaves beside it
         runs, others, marked = {}, [], []
         for word in words:
             if word in known:
