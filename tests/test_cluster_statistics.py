@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +16,7 @@ from civicmart import jobs
 from civicmart.functions import keys
 from civicmart.operators import clustering, quality, stats
 from civicmart.plans import analytics, clusters
+from civicmart.plans.warehouse import Warehouse
 from conftest import data_dir
 
 TOP, LAST = "Polos de Desenvolvimento", "Criticos"
@@ -53,9 +53,11 @@ def w(spark):
     mayors = spark.createDataFrame(
         terms, "id_municipio string, nome_urna_candidato string, partido_vencedor string, ano_eleicao int"
     )
-    return SimpleNamespace(
-        spark=spark, dim_municipio=dim, mart_dependencia_fiscal=dep, mart_eficiencia_municipal=eff, dim_mandato_prefeito=mayors
+    w = Warehouse(spark, raw=lambda name: None)
+    w.__dict__.update(
+        dim_municipio=dim, mart_dependencia_fiscal=dep, mart_eficiencia_municipal=eff, dim_mandato_prefeito=mayors
     )
+    return w
 
 
 @pytest.fixture(scope="module")
