@@ -266,8 +266,8 @@ source_freshness = _q(checks.source_freshness)
 
 
 def run_quality_suite(spark, root) -> DataFrame:
-    """The default suite over the lazily built staged tables and marts (results only; see build_warehouse)."""
-    w = warehouse(spark, root)
+    """The default suite over the staged tables and the stored fiscal marts (results only; see build_warehouse)."""
+    w = answering(spark, root)
     suite = checks.default_suite()
     tables = {n: getattr(w, n) for n in {c.table for c in suite} - {"mart_cluster_analysis"}}
     tables["mart_cluster_analysis"] = clusters.mart_cluster_analysis(clusters.fit_assignments(w), w)
