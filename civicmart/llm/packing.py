@@ -44,14 +44,30 @@ def _byte_letters() -> dict[int, str]:
 BETWEEN = "~"
 #: Marks that are tokens of their own beside a word of letters.
 MARKS = ".,;:!?()\""
+#: Words that fall into runs of letters, single digits and runs of other signs; apostrophes and special tokens differ.
+#: Of letters beyond ASCII they have those up to U+00FF, whose first UTF-8 byte is always the same.
+SIMPLE = r"^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+
+
+def _byte_kinds() -> np.ndarray:
+    """For each byte of a simple word: 0 in letters, 1 for digits, 2 for other signs."""
+    return np.array([0 if c > 127 or chr(c).isalpha() else 1 if chr(c).isdigit() else 2 for c in range(256)], np.int8)
+
+
+def _lower_bytes() -> np.ndarray:
+    """Each byte of a simple word as it is in lower case."""
+    lower = np.array([ord(chr(c).lower()) for c in range(128)] + [*range(128, 256)], np.uint8)
+    for letter in "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ":
+        lower[letter.encode()[1]] = letter.lower().encode()[1]
+    return lower
 
 
 class WordTokenizer:
     """Ids from a vocabulary that lower-cases texts and never joins words across white space.
 
-    Each distinct word is tokenised once and remembered. Words of letters, without the marks beside them, are joined in
-    arrays, all new ones of a batch at once; others take the tokenizer's whole way. Words that have not come up for long
-    are forgotten.
+    The distinct words of a batch are tokenised once. Simple ones, nearly all in most texts, are joined in arrays, all at
+    once. Of the others, each is remembered: words of letters, without the marks beside them, are joined in arrays too,
+    and the rest takes the tokenizer's whole way. Words that have not come up for long are forgotten.
     """
 
     def __init__(self, path: str):
@@ -74,6 +90,7 @@ class WordTokenizer:
         letters = _byte_letters()
         self.inner = np.array([vocabulary[letters[b]] + 1 for b in range(256)], np.int32)
         self.last = np.array([vocabulary[letters[b] + end] + 1 for b in range(256)], np.int32)
+        self.kinds, self.lower = _byte_kinds(), _lower_bytes()
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
@@ -140,18 +157,41 @@ class WordTokenizer:
         """All texts' ids in one array, and where each text's ids start and end."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        spelt = self.words(coded.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(spelt), self.dtype)
-        lengths = np.array([len(x) // self.dtype.itemsize for x in spelt], np.int64)
-        code = coded.indices.to_numpy()
+        simple = pc.match_substring_regex(coded.dictionary, SIMPLE)
+        joined, sizes = self._simple(coded.dictionary.filter(simple))
+        others = self.words(coded.dictionary.filter(pc.invert(simple)).to_pylist())
+        ids = np.concatenate((joined, np.frombuffer(b"".join(others), self.dtype)))
         if not len(ids):
             return ids, np.zeros(len(texts) + 1, np.int64)
+        # Where each distinct word's ids are: those of simple words come first.
+        simple = simple.to_numpy(zero_copy_only=False)
+        order = np.concatenate((np.flatnonzero(simple), np.flatnonzero(~simple)))
+        sizes = np.concatenate((sizes, np.array([len(x) // self.dtype.itemsize for x in others], np.int64)))
+        lengths, begins = np.empty_like(sizes), np.empty_like(sizes)
+        lengths[order], begins[order] = sizes, np.cumsum(sizes) - sizes
+        code = coded.indices.to_numpy()
         each = lengths[code]
         ends = np.cumsum(each)
-        at = np.repeat((np.cumsum(lengths) - lengths)[code] - (ends - each), each) + np.arange(ends[-1])
+        at = np.repeat(begins[code] - (ends - each), each) + np.arange(ends[-1])
         of_text = np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))))
         return ids[at], np.concatenate(([0], ends))[of_text]
 
+    def _simple(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of simple words, and how many each word has."""
+        if not len(words):
+            return np.zeros(0, self.dtype), np.zeros(0, np.int64)
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        letters = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
+        kinds = self.kinds[letters]
+        first = kinds == 1
+        first[1:] |= kinds[1:] != kinds[:-1]
+        first[bounds[:-1]] = True
+        letters = self.lower[letters]
+        left = join_pairs(np.where(np.append(first[1:], True), self.last[letters], self.inner[letters]), first, self.pairs)
+        kept = left >= 0
+        return (left[kept] - 1).astype(self.dtype), np.diff(np.concatenate(([0], np.cumsum(kept)))[bounds])
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
@@ -234,6 +274,8 @@ def _tokenised(path: str, end_id: int, centre: np.ndarray, spread: np.ndarray, s
                     [batch["doc_id"], pa.array(part), pa.array(place), pa.array(tokens, pa.binary())],
                     names=["doc_id", "part", "place", "tokens"],
                 )
+        # The worker stays for later tasks, of other jobs too.
+        pa.default_memory_pool().release_unused()
 
     return run
 

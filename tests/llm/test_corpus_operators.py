@@ -274,3 +274,18 @@ def test_language_of_held_out_texts(spark, none):
     odd = spark.createDataFrame([(500, None, None), (501, "", None), (502, "12 34 !!", None)], docs.schema)
     found = identify_languages(docs.where("doc_id >= 60").union(odd), model, F.lit("x.example.org"), F.lit(None)).collect()
     assert all(r.language == r.lang for r in found) and len(found) == 63
+
+
+def test_simple_and_other_words_get_the_tokenizers_ids():
+    import random
+
+    from civicmart.llm.packing import WordTokenizer
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    parts = [*"abzAZ019'\"<>|.,-_ \t\n~!?()@#ÀÖØÞßöÿ×÷ñĀΣİ中½\x00\x7f\xa0", "'s", "'RE", "<|endoftext|>", "é", "É́"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000)]
+    ids, bounds = WordTokenizer(path).texts(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert found == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
