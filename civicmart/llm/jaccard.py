@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm.components import connected, smallest_reached
-from civicmart.llm.session import checkpointed, shuffle_partitions
+from civicmart.llm.session import checkpointed, sent_if_small, shuffle_partitions
 from civicmart.llm.shingles import mixed, shingle_sets
 
 #: The low bits of a combination's number hold its size band; 0 marks a document's own row.
@@ -35,6 +35,8 @@ FREQUENT = 8
 BLOCK = 512
 #: Documents whose shingles a task holds at a time.
 SLICE = 2_000
+#: Up to so many documents with possible partners, their numbers are sent to the texts instead of moving all texts.
+SENT = 500_000
 _INDEX = "combination long, shingle_set long, doc_id long, n_shingles int"
 
 
@@ -238,7 +240,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         .select(F.col("first_id").alias("_id"), "copies", "component", blocks.cast("int").alias("blocks"))
         .withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int"))
     )
-    rows = texts.join(members, F.col("doc_id") == F.col("_id")).drop("_id")
+    rows = texts.join(sent_if_small(members, SENT), F.col("doc_id") == F.col("_id")).drop("_id")
     sets = rows.mapInArrow(
         _as_sets(words), "doc_id long, copies long, component long, blocks int, block int, shingles binary"
     )
