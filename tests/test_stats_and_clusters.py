@@ -48,6 +48,19 @@ def test_silhouette_is_exact(spark):
         assert math.isclose(r["silhueta"], brute_silhouette(x, labels), rel_tol=1e-9)
 
 
+def test_clusterings_share_one_computation_of_distances(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(90, 6))
+    labels = {f"k{k}": rng.integers(0, k, 90) for k in (2, 4, 7)}
+    rows = [(str(i), *map(float, x[i]), *(int(v[i]) for v in labels.values())) for i in range(90)]
+    df = spark.createDataFrame(rows, [clustering.KEY, *clustering.FEATURES, *labels])
+    found = {r.label: r for r in clustering.silhouettes(df, list(labels), block_rows=20).collect()}
+    assert set(found) == set(labels)
+    for name, given in labels.items():
+        assert math.isclose(found[name].silhueta, brute_silhouette(x, given), rel_tol=1e-9)
+        assert (found[name].n, found[name].num_clusters) == (90, len(set(given)))
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(3)
     centers = np.eye(6)[:5] * 10
