@@ -32,3 +32,14 @@ def test_a_question_stores_only_the_models_it_needs(spark, tmp_path):
     assert set(Catalog(spark, root).tables) == needed
     assert again.mart_dependencia_fiscal.count() > 0
     assert set(Catalog(spark, root).tables) == needed | {"fct_transferencias_federais", "mart_dependencia_fiscal"}
+
+
+def test_ranks_move_only_what_they_compare(spark):
+    w, stored = Warehouse.from_folder(spark, data_dir("sf0.001")), []
+
+    def shared(df):
+        stored.append(len(df.columns))
+        return w.panel(df)
+
+    fiscal.mart_dependencia_fiscal(w.fct_financas_municipais, w.fct_transferencias_federais, w.dim_municipio, shared)
+    assert len(stored) == 3 and max(stored[1:]) <= 6
