@@ -34,6 +34,12 @@ def test_a_question_stores_only_the_models_it_needs(spark, tmp_path):
     assert set(Catalog(spark, root).tables) == needed | {"fct_transferencias_federais", "mart_dependencia_fiscal"}
 
 
+def test_ledger_lines_are_totalled_without_sorting_them(spark):
+    w = Warehouse.from_folder(spark, data_dir("sf0.001"))
+    below_first_exchange = _plan(stg_transferencias(w.raw("municipio_receitas_orcamentarias"))).split("Exchange")[-1]
+    assert "HashAggregate" in below_first_exchange and "ObjectHashAggregate" not in below_first_exchange
+
+
 def test_ranks_move_only_what_they_compare(spark):
     w, stored = Warehouse.from_folder(spark, data_dir("sf0.001")), []
 
