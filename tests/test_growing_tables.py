@@ -49,3 +49,8 @@ def test_ranks_move_only_what_they_compare(spark):
 
     fiscal.mart_dependencia_fiscal(w.fct_financas_municipais, w.fct_transferencias_federais, w.dim_municipio, shared)
     assert len(stored) == 3 and max(stored[1:]) <= 6
+
+
+def test_a_year_has_few_value_ranges(spark):
+    values = spark.range(200_000).select((F.col("id") / 10).alias("v"))
+    assert values.select(value_range(F.col("v"))).distinct().count() < 2_100
