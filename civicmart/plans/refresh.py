@@ -35,9 +35,9 @@ def touched_keys(new_expenses: DataFrame, new_revenues: DataFrame) -> DataFrame:
 
 def rebuild_keys(w: Warehouse, keys: DataFrame) -> DataFrame:
     """Finance fact rows of the given municipality-years from all ledger lines of those keys."""
-    exp = w.stg_despesas.join(keys, KEYS, "left_semi")
-    rev = w.stg_receitas.join(keys, KEYS, "left_semi")
-    return finance_from_totals(ledger_totals(exp, rev), w.stg_populacao, w.dim_municipio, w.dim_calendario)
+    # Totals are picked, not lines: so each task adds up what it reads, and no ledger line moves.
+    totals = ledger_totals(w.stg_despesas, w.stg_receitas).join(keys, KEYS, "left_semi")
+    return finance_from_totals(totals, w.stg_populacao, w.dim_municipio, w.dim_calendario)
 
 
 def refresh_finance_fact(w: Warehouse, fact: VersionedTable, new_expenses: DataFrame,

@@ -54,3 +54,15 @@ def test_ranks_move_only_what_they_compare(spark):
 def test_a_year_has_few_value_ranges(spark):
     values = spark.range(200_000).select((F.col("id") / 10).alias("v"))
     assert values.select(value_range(F.col("v"))).distinct().count() < 2_100
+
+
+def test_touched_totals_are_picked_after_adding_up(spark):
+    w = Warehouse.from_folder(spark, data_dir("sf0.001"))
+    keys = w.stg_despesas.select("id_municipio", "ano").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(rebuild_keys(w, keys))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("LeftSemi") < plan.index("FullOuter")
