@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civicmart.sources.ingest import UNREADABLE, SourceSpec
 from civicmart.sources.raw import check_columns
-from civicmart.sources.storage import write_table
+from civicmart.sources.storage import folders_side_by_side, write_table
 from civicmart.sources.versioned import VersionedTable
 
 _TAKEN = "file string, bytes long, modified long, load string, folder string, rows_stored long"
@@ -62,7 +62,8 @@ class ArrivingSource:
         check_columns(df, self.spec.table or self.spec.name)
         kept = df if self.spec.where is None else df.where(self.spec.where)
         kept = kept.select("*", _folder_name().alias(_SOURCE_FILE))
-        write_table(kept, folder, [_SOURCE_FILE])
+        with folders_side_by_side(self.spark):
+            write_table(kept, folder, [_SOURCE_FILE])
         return self.spark.read.schema(kept.schema).parquet(folder).groupBy(_SOURCE_FILE).count()
 
     def take_in(self) -> DataFrame:

@@ -66,3 +66,24 @@ def test_touched_totals_are_picked_after_adding_up(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.index("LeftSemi") < plan.index("FullOuter")
+
+
+@pytest.mark.parametrize("earlier", [None, "3"])
+def test_arriving_files_are_copied_without_sorting(spark, tmp_path, monkeypatch, earlier):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], arrivals.write_table
+
+    def watched(*args, **options):
+        seen.append(int(spark.conf.get(name, "0")))
+        write(*args, **options)
+
+    monkeypatch.setattr(arrivals, "write_table", watched)
+    spark.range(100).repartition(4).write.parquet(str(tmp_path / "in"))
+    usual = spark.conf.get(name, None)
+    try:
+        if earlier:
+            spark.conf.set(name, earlier)
+        source = ArrivingSource(spark, SourceSpec("numbers"), str(tmp_path / "in"), str(tmp_path / "out"))
+        assert {r.status for r in source.take_in().collect()} == {"stored"} and source.read().count() == 100
+        assert seen == [64] and spark.conf.get(name, None) == (earlier or usual)
+    finally:
+        spark.conf.unset(name)
