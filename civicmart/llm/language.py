@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.session import checkpointed, sent_if_small
+from civicmart.llm.session import checkpointed, sent_if_small, text_slices
 
 BUCKETS = 1 << 14
 #: Neighbouring trigrams overlap, so each counts for a third.
@@ -75,7 +75,7 @@ def train_letter_model(labelled: DataFrame, most: int = 1000) -> LetterModel:
     chosen = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.col("_rows")) < most).select("text", "lang")
 
     def count(batches):
-        for batch in batches:
+        for batch in (x for whole in batches for x in text_slices(whole)):
             languages = batch["lang"].dictionary_encode()
             buckets, owner = trigrams(batch["text"])
             of = languages.indices.to_numpy()[owner] if len(owner) else owner

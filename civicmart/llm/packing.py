@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm.pair_merging import PairTable, join_pairs
-from civicmart.llm.session import shuffle_partitions
+from civicmart.llm.session import shuffle_partitions, text_slices
 
 #: Dimensions of the curve and bits for each.
 DIMENSIONS, BITS = 4, 8
@@ -30,6 +30,8 @@ DIMENSIONS, BITS = 4, 8
 SAMPLED = 50
 #: New words after which a task forgets those that have not come up since as many.
 REMEMBERED = 100_000
+#: Simple words whose symbols are joined at a time: joining takes many times their own memory.
+JOINED = 20_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -178,19 +180,22 @@ class WordTokenizer:
 
     def _simple(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of simple words, and how many each word has."""
-        if not len(words):
-            return np.zeros(0, self.dtype), np.zeros(0, np.int64)
-        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
-        bounds = np.concatenate(([0], np.cumsum(sizes)))
-        letters = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
-        kinds = self.kinds[letters]
-        first = kinds == 1
-        first[1:] |= kinds[1:] != kinds[:-1]
-        first[bounds[:-1]] = True
-        letters = self.lower[letters]
-        left = join_pairs(np.where(np.append(first[1:], True), self.last[letters], self.inner[letters]), first, self.pairs)
-        kept = left >= 0
-        return (left[kept] - 1).astype(self.dtype), np.diff(np.concatenate(([0], np.cumsum(kept)))[bounds])
+        ids, sizes = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), JOINED):
+            some = words.slice(start, JOINED)
+            bounds = np.concatenate(([0], np.cumsum(pc.binary_length(some).to_numpy().astype(np.int64))))
+            letters = np.frombuffer("".join(some.to_pylist()).encode(), np.uint8)
+            kinds = self.kinds[letters]
+            first = kinds == 1
+            first[1:] |= kinds[1:] != kinds[:-1]
+            first[bounds[:-1]] = True
+            letters = self.lower[letters]
+            symbols = np.where(np.append(first[1:], True), self.last[letters], self.inner[letters])
+            left = join_pairs(symbols, first, self.pairs)
+            kept = left >= 0
+            ids.append((left[kept] - 1).astype(self.dtype))
+            sizes.append(np.diff(np.concatenate(([0], np.cumsum(kept)))[bounds]))
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -251,7 +256,7 @@ def _places(points: np.ndarray, centre: np.ndarray, spread: np.ndarray, salt: np
 
 def _sampled(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x for whole in batches for x in text_slices(whole)):
             ids, bounds = _tokenizer(path).texts(batch["text"])
             points = pa.array(list(_projected(ids, bounds)), pa.list_(pa.float64()))
             yield pa.record_batch([points, pa.array(np.diff(bounds)), batch["salt"]], names=["point", "n", "salt"])
@@ -261,19 +266,17 @@ def _sampled(path: str):
 
 def _tokenised(path: str, end_id: int, centre: np.ndarray, spread: np.ndarray, splitters: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                tokenizer = _tokenizer(path)
-                ids, bounds = tokenizer.texts(batch["text"])
-                place = _places(_projected(ids, bounds), centre, spread, batch["salt"].to_numpy())
-                end = np.array([end_id], tokenizer.dtype).tobytes()
-                tokens = [ids[a:b].tobytes() + end for a, b in zip(bounds[:-1], bounds[1:])]
-                part = np.searchsorted(splitters, place, side="right").astype(np.int32)
-                yield pa.record_batch(
-                    [batch["doc_id"], pa.array(part), pa.array(place), pa.array(tokens, pa.binary())],
-                    names=["doc_id", "part", "place", "tokens"],
-                )
+        for batch in (x for whole in batches for x in text_slices(whole)):
+            tokenizer = _tokenizer(path)
+            ids, bounds = tokenizer.texts(batch["text"])
+            place = _places(_projected(ids, bounds), centre, spread, batch["salt"].to_numpy())
+            end = np.array([end_id], tokenizer.dtype).tobytes()
+            tokens = [ids[a:b].tobytes() + end for a, b in zip(bounds[:-1], bounds[1:])]
+            part = np.searchsorted(splitters, place, side="right").astype(np.int32)
+            yield pa.record_batch(
+                [batch["doc_id"], pa.array(part), pa.array(place), pa.array(tokens, pa.binary())],
+                names=["doc_id", "part", "place", "tokens"],
+            )
         # The worker stays for later tasks, of other jobs too.
         pa.default_memory_pool().release_unused()
 

@@ -288,3 +288,27 @@ def test_simple_and_other_words_get_the_tokenizers_ids():
     ids, bounds = WordTokenizer(path).texts(pa.array(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     assert found == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_many_new_words_need_little_memory():
+    import tracemalloc
+
+    from civicmart.llm.packing import WordTokenizer
+
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array([" ".join(f"word{i}x{j}" for j in range(1000)) for i in range(200)])
+    tracemalloc.start()
+    ids, bounds = tokenizer.texts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(bounds) == 201
+    # The result and where each word's ids go; joining all words at once took three times as much.
+    assert peak < 40 * len(ids)
+
+
+def test_texts_are_sliced_by_size():
+    from civicmart.llm.session import text_slices
+
+    batch = pa.record_batch([pa.array(range(7)), pa.array(["abc", None, "x" * 50, "", "de", "f" * 9, "g"])], names=["i", "text"])
+    assert [x["i"].to_pylist() for x in text_slices(batch, 10)] == [[0, 1], [2, 3, 4], [5, 6]]
+    assert not list(text_slices(batch.slice(0, 0)))
